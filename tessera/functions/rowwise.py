@@ -70,14 +70,19 @@ def summary(v: Column, p: Column, codes: Column, nan_code: int, names: dict[str,
     return [exprs[k].alias(out) for k, out in names.items()]
 
 
-def time_change(v: Column, start: Column, codes: Column, nan_code: int) -> list[Column]:
-    """First and last cells that differ from the row's start time, with their codes, gap and ratio.
+def changed_cells(v: Column, start: Column) -> Column:
+    """Present cells that differ from ``start`` (all present cells when it is NULL), as
+    ``struct(x, i)`` with the 1-based header position ``i``. Equality is exact.
 
-    The changed cells are the present cells different from ``start``, or every present cell when
-    ``start`` is NULL. Equality is exact.
+    Project this once into its own column; :func:`time_change` then reads it without
+    re-evaluating the filter per output.
     """
     tagged = F.transform(v, lambda x, i: F.struct(x.alias("x"), (i + 1).alias("i")))
-    changed = F.filter(tagged, lambda e: e["x"].isNotNull() & (start.isNull() | (e["x"] != start)))
+    return F.filter(tagged, lambda e: e["x"].isNotNull() & (start.isNull() | (e["x"] != start)))
+
+
+def time_change(changed: Column, start: Column, codes: Column, nan_code: int) -> list[Column]:
+    """First and last changed cells (see :func:`changed_cells`), their codes, gap and ratio."""
     first = F.get(changed, F.lit(0))
     last = F.get(changed, F.size(changed) - 1)
 

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition in the upper 31 bits
 
 
@@ -50,7 +52,10 @@ def global_row_number(
     n = _partition_count(df, num_partitions)
     groups = list(partition_by)
     keys = _cols([*groups, *order_by])
-    tagged = (
+    # The range bounds come from sampling whose seed depends on the RDD id, so two evaluations
+    # of the same range exchange can split rows differently. The tagged rows are therefore
+    # stored once; the counts and the numbering below read the same stored rows.
+    tagged = cut_lineage(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -115,3 +120,59 @@ def rank_codes(df: DataFrame, column: str, out: str, num_partitions: int | None
     distinct = df.select(column).where(F.col(column).isNotNull()).distinct()
     numbered = global_row_number(distinct, [column], out="_pos", num_partitions=num_partitions)
     return numbered.select(column, (F.col("_pos") - 1).cast("int").alias(out))
+
+
+def sort_permutations(df: DataFrame, key: str, values: dict[str, str],
+                      num_partitions: int | None = None) -> DataFrame:
+    """:func:`sort_permutation` of several columns at once, with two distributed sorts in total.
+
+    The present cells of every column are stacked as ``(feature, key, value)``, written once as a
+    reliable checkpoint (a narrow table; this cuts the lineage of wide upstream plans and makes
+    every later read see the same rows), then numbered per feature in key order and in value
+    order. Returns ``(key, out...)`` for every row of ``df``, 0 where the value is NULL.
+    """
+    stacked = df.select(key, F.explode(F.array(*[
+        F.struct(F.lit(out).alias("_f"), F.col(v).cast("double").alias("_x")) for v, out in values.items()
+    ])).alias("_c")).select(key, "_c._f", "_c._x").where(F.col("_x").isNotNull())
+    stacked = cut_lineage(stacked)
+    by_key = global_row_number(stacked, [key], out="_j", partition_by=["_f"], num_partitions=num_partitions)
+    numbered = global_row_number(by_key, ["_x", key], out="_k", partition_by=["_f"], num_partitions=num_partitions)
+    numbered = numbered.select("_f", key, "_j", "_k")
+    holder = numbered.select("_f", F.col("_k").alias("_j"), F.col("_j").alias("_p"))
+    perm = numbered.select("_f", key, "_j").join(holder, ["_f", "_j"])
+    wide = perm.groupBy(key).agg(*[F.max(F.when(F.col("_f") == out, F.col("_p"))).alias(out)
+                                   for out in values.values()])
+    return df.select(key).join(wide, key, "left").select(
+        key, *[F.coalesce(F.col(out), F.lit(0)).cast("bigint").alias(out) for out in values.values()]
+    )
+
+
+def previous_row_diff(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """``(key, out)``: ``value`` minus the value of the row just before it in ``key`` order.
+
+    NULL for the first row and wherever either value is NULL (no skipping back to a present value).
+    """
+    narrow = global_row_number(df.select(key, value), [key], out="_pos")
+    prev = narrow.select((F.col("_pos") + 1).alias("_pos"), F.col(value).alias("_prev"))
+    return narrow.join(prev, "_pos", "left").select(key, (F.col(value) - F.col("_prev")).alias(out))
+
+
+def running_total(df: DataFrame, order_by: Sequence[Column | str], value: str, out: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` in ``order_by`` order (a total order) over the table.
+
+    Range partitioning splits the order into contiguous pieces; each piece is summed locally and
+    shifted by the broadcast totals of the pieces before it, so no task holds the whole table.
+    """
+    n = _partition_count(df, num_partitions)
+    keys = _cols(order_by)
+    # Stored once, so the local sums and the partition totals see the same split (see above).
+    tagged = cut_lineage(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()))
+    local_w = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_run", F.sum(value).over(local_w))
+    totals = tagged.groupBy("_part").agg(F.sum(value).alias("_t"))
+    # One row per range partition: bounded by the partition count.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0))).select("_part", "_off")
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.col("_run") + F.col("_off")).drop("_part", "_run", "_off"))

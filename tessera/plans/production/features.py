@@ -122,7 +122,8 @@ def row_time_change(spark: SparkSession, root: str) -> DataFrame:
     first date column), their column codes, gap and ratio, over the raw date row."""
     pooled, names, codes, nan_code = _packed(spark, root, "date")
     packed = pooled.select(ID, SPLIT, F.col(names[0]).alias("_s"), rowwise.pack(names).alias("_v"))
-    return packed.select(ID, SPLIT, *rowwise.time_change(F.col("_v"), F.col("_s"), codes, nan_code))
+    changed = packed.select(ID, SPLIT, "_s", rowwise.changed_cells(F.col("_v"), F.col("_s")).alias("_ch"))
+    return changed.select(ID, SPLIT, *rowwise.time_change(F.col("_ch"), F.col("_s"), codes, nan_code))
 
 
 def target_encoded(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:

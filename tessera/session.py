@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "tessera", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -54,3 +54,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "tessera-out", *parts, uuid.uuid4().hex[:12])
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a reliable checkpoint under the shared checkpoint folder and read it back.
+
+    Used where a plan would otherwise be recomputed in several branches (self-joins over
+    numbered rows): every branch then reads the same stored rows, and a lost executor costs a
+    re-read instead of a recomputation of the whole upstream plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
