@@ -92,16 +92,25 @@ def _packed(spark: SparkSession, root: str, family: str, dtype: str = "double"):
     return pooled, names, rowwise.code_array(codes), nan_code
 
 
+NUMERIC_STATS = {"mean": "num_mean", "sum": "num_sum", "max": "num_max", "min": "num_min",
+                 "ratio": "num_max_min_ratio", "nan": "num_nan_col_count", "reg": "num_reg_col_count",
+                 "idxmax": "num_idxmax", "idxmin": "num_idxmin"}
+
+
+def with_numeric_summary(rows: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` columns of ``rows`` plus the numeric row summary over ``names``, in one projection chain."""
+    codes, nan_code = codes_in_header_order(names)
+    packed = rows.select(*keep, rowwise.pack(names).alias("_v"))
+    with_p = packed.select(*keep, "_v", rowwise.present(F.col("_v")).alias("_p"))
+    return with_p.select(*keep, *rowwise.summary(F.col("_v"), F.col("_p"), rowwise.code_array(codes),
+                                                 nan_code, NUMERIC_STATS))
+
+
 def row_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per part of both splits: sum, mean, extremes, min/max ratio, missing and present counts, and
     the codes of the first columns holding the max and the min, over its numeric measurements."""
-    pooled, names, codes, nan_code = _packed(spark, root, "numeric")
-    packed = pooled.select(ID, SPLIT, rowwise.pack(names).alias("_v"))
-    with_p = packed.select(ID, SPLIT, "_v", rowwise.present(F.col("_v")).alias("_p"))
-    stats = {"mean": "num_mean", "sum": "num_sum", "max": "num_max", "min": "num_min",
-             "ratio": "num_max_min_ratio", "nan": "num_nan_col_count", "reg": "num_reg_col_count",
-             "idxmax": "num_idxmax", "idxmin": "num_idxmin"}
-    return with_p.select(ID, SPLIT, *rowwise.summary(F.col("_v"), F.col("_p"), codes, nan_code, stats))
+    names = family_columns(spark, root, "numeric")
+    return with_numeric_summary(read_family(spark, root, "numeric"), names, [ID, SPLIT])
 
 
 def row_date_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -153,13 +162,14 @@ def row_categorical_summary(spark: SparkSession, root: str) -> DataFrame:
 def numeric_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Numeric measurements of both splits (train-constant columns dropped) with the row summary.
 
-    ``Response`` is kept (NULL for test parts). This is the feature table the models read.
+    ``Response`` is kept (NULL for test parts). This is the feature table the models read. The
+    summary is computed in the same projection as the kept columns, so there is no join.
     """
+    names = family_columns(spark, root, "numeric")
     dropped = set(constant_columns(spark, root, "numeric"))
     pooled = read_family(spark, root, "numeric")
     kept = [c for c in pooled.columns if c not in dropped]
-    summary = row_numeric_summary(spark, root)
-    return pooled.select(*kept).join(summary.drop(SPLIT), ID)
+    return with_numeric_summary(pooled, names, kept)
 
 
 COLUMN_NAME_CODES_SQL = read_sql(__file__, "column_name_codes")
