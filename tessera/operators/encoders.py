@@ -79,37 +79,52 @@ def joint_vocabulary(df: DataFrame, columns: Sequence[str], fill_missing: bool =
     return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
+_SEP = "\u0000"
+_NULL_GROUP = "\u0001"
+
+
+def _group_key(group: Sequence[str], level: Column) -> Column:
+    """A text key of (group values, level) in which a NULL group value is a value of its own."""
+    parts = [F.coalesce(F.col(g).cast("string"), F.lit(_NULL_GROUP)) for g in group]
+    return F.concat_ws(_SEP, *parts, level) if parts else level
+
+
 def apply_codes(df: DataFrame, vocab: DataFrame, columns: Sequence[str], fill_missing: bool = False,
                 group: Sequence[str] = (), max_map_entries: int = MAX_MAP_ENTRIES) -> DataFrame:
     """Replace each text column by its code from ``vocab`` (see :func:`joint_vocabulary`).
 
     When the whole vocabulary has at most ``max_map_entries`` entries it is shipped as literal
-    maps and the lookup is a projection; otherwise each column is joined to its code table.
+    maps keyed by (group, level) and the lookup is a single projection; otherwise each column is
+    joined to its code table with NULL-safe group keys. Values absent from the vocabulary get NULL.
     """
     def key_of(c: Column) -> Column:
         c = c.cast("string")
         return F.coalesce(c, F.lit(MISSING_LEVEL)) if fill_missing else c
 
+    group = list(group)
     n = vocab.limit(max_map_entries + 1).count()
-    if n <= max_map_entries and not group:
-        rows = vocab.select("column", "level", "code").collect()
+    if n <= max_map_entries:
+        rows = vocab.select(*group, "column", "level", "code").collect()
         maps: dict[str, list] = {}
         for r in rows:
-            maps.setdefault(r["column"], []).extend([F.lit(r["level"]), F.lit(r["code"])])
+            key = _SEP.join([_NULL_GROUP if r[g] is None else str(r[g]) for g in group] + [r["level"]])
+            maps.setdefault(r["column"], []).extend([F.lit(key), F.lit(r["code"])])
         exprs = []
         for c in df.columns:
             if c in columns:
                 m = F.create_map(*maps[c]) if c in maps else None
-                exprs.append((F.element_at(m, key_of(F.col(c))) if m is not None else F.lit(None)).cast("int").alias(c))
+                looked = F.element_at(m, _group_key(group, key_of(F.col(c)))) if m is not None else F.lit(None)
+                exprs.append(F.when(key_of(F.col(c)).isNull(), F.lit(None)).otherwise(looked).cast("int").alias(c))
             else:
                 exprs.append(F.col(c))
         return df.select(*exprs)
     out = df
     for c in columns:
-        table = vocab.where(F.col("column") == c).select(*group, F.col("level").alias("_lv"), F.col("code").alias("_code"))
-        out = (out.withColumn("_lv", key_of(F.col(c)))
-               .join(table, [*group, "_lv"], "left")
-               .withColumn(c, F.col("_code").cast("int")).drop("_lv", "_code"))
+        table = vocab.where(F.col("column") == c).select(
+            _group_key(group, F.col("level")).alias("_gk"), F.col("code").alias("_code"))
+        out = (out.withColumn("_gk", _group_key(group, key_of(F.col(c))))
+               .join(table, "_gk", "left")
+               .withColumn(c, F.col("_code").cast("int")).drop("_gk", "_code"))
     return out
 
 
