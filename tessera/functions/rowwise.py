@@ -99,3 +99,85 @@ def time_change(changed: Column, start: Column, codes: Column, nan_code: int) ->
         l.alias("last_time_value"),
         start.alias("first_date_value"),
     ]
+
+
+def relative(columns: Sequence[str], anchor: Column) -> list[Column]:
+    """Each column minus the row's anchor value (NULL wherever either is NULL)."""
+    return [(F.col(c) - anchor).alias(c) for c in columns]
+
+
+def step_values(v: Column, k: int) -> Column:
+    """The k smallest distinct present non-zero values of a row, ascending (project it once)."""
+    return F.slice(F.array_sort(F.array_distinct(F.filter(v, lambda x: x.isNotNull() & (x != 0)))), 1, k)
+
+
+def time_steps(v: Column, steps: Column, codes: Column, nan_code: int, k: int) -> list[Column]:
+    """For each of the k step values (see :func:`step_values`): ``time_diff_step_i`` (the value),
+    ``column_counts_step_i`` (cells holding it), ``time_cost_step_i`` (value / count) and
+    ``first_column_step_i`` (code of its first cell).
+
+    Unused steps are (NULL, 0, 0, no column). Equality is exact; negative values count.
+    """
+    out = []
+    for i in range(k):
+        s = F.get(steps, F.lit(i))
+        n = F.size(F.filter(v, lambda x: x == s))
+        out += [
+            s.alias(f"time_diff_step_{i}"),
+            F.when(s.isNull(), F.lit(0)).otherwise(n).cast("int").alias(f"column_counts_step_{i}"),
+            F.when(s.isNull(), F.lit(0.0)).otherwise(s / n).alias(f"time_cost_step_{i}"),
+            first_code_of(v, s, codes, nan_code).cast("int").alias(f"first_column_step_{i}"),
+        ]
+    return out
+
+
+def level_positions(v: Column, levels: Sequence[str], codes: Column, nan_code: int) -> list[Column]:
+    """Per level: codes of the first and last column holding it and the number of such columns.
+
+    A level absent from the row gives (no column, no column, 0). ``v`` is the row's text cells.
+    """
+    rev = F.reverse(v)
+    width = F.size(v)
+    out = []
+    for lv in levels:
+        x = F.lit(lv)
+        first = F.array_position(v, x)
+        last_from_end = F.array_position(rev, x)
+        found = first > 0
+        out += [
+            F.when(found, F.element_at(codes, first.cast("int"))).otherwise(F.lit(nan_code)).cast("int")
+            .alias(f"level_{lv}_start_column"),
+            F.when(found, F.element_at(codes, (width - last_from_end + 1).cast("int"))).otherwise(F.lit(nan_code))
+            .cast("int").alias(f"level_{lv}_end_column"),
+            F.size(F.filter(v, lambda e: e == x)).cast("int").alias(f"level_{lv}_column_counts"),
+        ]
+    return out
+
+
+def group_mean(v: Column) -> Column:
+    """Mean of a group's present cells (NULL when none); project it before :func:`group_variance`."""
+    p = F.array_compact(v)
+    return array_sum(p) / F.size(p)
+
+
+def group_variance(v: Column, mean: Column) -> Column:
+    """Sample variance of a group's present cells around an already projected mean (NULL below 2)."""
+    p = F.array_compact(v)
+    n = F.size(p)
+    sq = F.aggregate(p, F.lit(0.0).cast("double"), lambda acc, x: acc + (x - mean) * (x - mean))
+    return F.when(n >= 2, sq / (n - 1))
+
+
+def station_groups(columns: Sequence[str]) -> dict[str, list[str]]:
+    """Column groups by line (``L3``) and by station (``L3_S29``), from names ``L<l>_S<s>_<x>``.
+
+    Groups keep header order; lines come before stations, each in first-appearance order.
+    """
+    lines: dict[str, list[str]] = {}
+    stations: dict[str, list[str]] = {}
+    for c in columns:
+        parts = c.split("_")
+        if len(parts) >= 3 and parts[0].startswith("L") and parts[1].startswith("S"):
+            lines.setdefault(parts[0], []).append(c)
+            stations.setdefault(f"{parts[0]}_{parts[1]}", []).append(c)
+    return {**lines, **stations}

@@ -176,3 +176,32 @@ def running_total(df: DataFrame, order_by: Sequence[Column | str], value: str, o
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0))).select("_part", "_off")
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(out, F.col("_run") + F.col("_off")).drop("_part", "_run", "_off"))
+
+
+def neighbour_diffs(df: DataFrame, key: str, order_by: Sequence[str], value: str,
+                    prev_out: str, next_out: str) -> DataFrame:
+    """``(key, prev_out, next_out)``: ``value`` minus the previous and minus the next row's value in
+    the order of ``order_by`` (NULLs last, ties by ``key``)."""
+    return neighbour_diffs_many(df, key, order_by, {value: (prev_out, next_out)})
+
+
+def neighbour_diffs_many(df: DataFrame, key: str, order_by: Sequence[str],
+                         values: dict[str, tuple[str, str]]) -> DataFrame:
+    """Previous- and next-row differences of several value columns under one shared ordering.
+
+    ``values`` maps a value column to its ``(prev_out, next_out)`` names. Only the key, sort and
+    value columns are carried through the one sort; both neighbours come from the numbering by an
+    equi-join on position +- 1.
+    """
+    cols = list(dict.fromkeys([key, *order_by, *values]))
+    sort = [F.col(c).asc_nulls_last() for c in order_by if c != key] + [F.col(key)]
+    numbered = global_row_number(df.select(*cols), sort, out="_pos").select(
+        "_pos", key, *[F.col(v).cast("double").alias(f"_v{i}") for i, v in enumerate(values)])
+    vs = [f"_v{i}" for i in range(len(values))]
+    prev = numbered.select((F.col("_pos") + 1).alias("_pos"), *[F.col(v).alias(f"{v}_p") for v in vs])
+    nxt = numbered.select((F.col("_pos") - 1).alias("_pos"), *[F.col(v).alias(f"{v}_n") for v in vs])
+    joined = numbered.join(prev, "_pos", "left").join(nxt, "_pos", "left")
+    out = [key]
+    for v, (p_out, n_out) in zip(vs, values.values()):
+        out += [(F.col(v) - F.col(f"{v}_p")).alias(p_out), (F.col(v) - F.col(f"{v}_n")).alias(n_out)]
+    return joined.select(*out)
