@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import maybe_broadcast
-from tessera.operators.ordering import global_row_number, rank_codes
+from tessera.operators.ordering import number_small_or_large, rank_codes
 
 NAN_NAME = "NaN"
 MISSING_LEVEL = "missing"
@@ -53,7 +53,7 @@ def level_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     values = df.select(F.explode(F.array_compact(F.array(*[F.col(c).cast("string") for c in columns]))).alias("level"))
     distinct = values.distinct()
-    return global_row_number(distinct, ["level"], out="level_number").select(
+    return number_small_or_large(distinct, ["level"], out="level_number").select(
         "level", F.col("level_number").cast("int").alias("level_number"))
 
 

@@ -1,7 +1,7 @@
 """Key joins with an explicit, checked broadcast decision.
 
-A side is broadcast only after counting its rows against a limit, so what is shipped to every
-executor has a proven bound. Beyond the limit the join shuffles on the key; adaptive execution
+A side is broadcast only after counting its rows against a limit derived from its estimated row
+width, so what is shipped to every executor has a proven bound. Beyond the limit the join shuffles on the key; adaptive execution
 then splits skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
@@ -11,20 +11,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+STRING_BYTES = 48  # assumed width of a text cell when sizing a broadcast
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def row_bytes(df: DataFrame) -> int:
+    """An estimate of one row's size from the schema (fixed-width types exact, text assumed)."""
+    total = 16
+    for f in df.schema.fields:
+        d = f.dataType
+        if isinstance(d, (T.StringType, T.BinaryType)):
+            total += STRING_BYTES
+        elif isinstance(d, (T.ArrayType, T.MapType, T.StructType)):
+            total += 8 * STRING_BYTES
+        else:
+            total += 8
+    return total
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int | None = None,
+                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its counted rows fit the limit, else ``df`` unchanged.
+
+    The limit is ``max_rows`` if given, otherwise as many rows of the estimated width as fit in
+    ``max_bytes``. Counting stops at the limit, so a large side costs one bounded scan.
+    """
+    limit = max_rows if max_rows is not None else max(1, max_bytes // row_bytes(df))
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def join_lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Join a fact table to a dimension on key column(s); the dimension is broadcast if small."""
-    return fact.join(maybe_broadcast(dim, max_broadcast_rows), on, how)
+    return fact.join(maybe_broadcast(dim, max_bytes=max_broadcast_bytes), on, how)
 
 
 def join_left_key(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
