@@ -15,7 +15,7 @@ from tessera.operators.ordering import number_small_or_large, rank_codes
 
 NAN_NAME = "NaN"
 MISSING_LEVEL = "missing"
-MAX_MAP_ENTRIES = 200_000
+MAX_MAP_ENTRIES = 20_000  # larger lookups join instead of growing the plan with literals
 
 
 def label_encode(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:

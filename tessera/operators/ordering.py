@@ -222,3 +222,8 @@ def neighbour_diffs_many(df: DataFrame, key: str, order_by: Sequence[str],
     for v, (p_out, n_out) in zip(vs, values.values()):
         out += [(F.col(v) - F.col(f"{v}_p")).alias(p_out), (F.col(v) - F.col(f"{v}_n")).alias(n_out)]
     return joined.select(*out)
+
+
+def first_rows(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a top-n: each task keeps only its own n best)."""
+    return df.orderBy(*_cols(order_by)).limit(n)

@@ -26,7 +26,7 @@ from tessera.operators.aggregates import (
     split_aggregate,
 )
 from tessera.operators.encoders import label_encode
-from tessera.operators.joins import join_lookup
+from tessera.operators.joins import skew_aware_lookup
 from tessera.plans import read_sql
 from tessera.sources.tables import file_order, read_table, table_path
 
@@ -103,7 +103,8 @@ def event_label_activity(spark: SparkSession, root: str, labels: list | None = N
     labels = labels if labels is not None else fit_labels(pairs)
     matrix = count_matrix(pairs, labels=labels)
     activity = read_table(spark, root, "app_activity")
-    joined = join_lookup(activity, matrix, "app_id", "left")
+    # One app holds about a tenth of the activity rows: the lookup splits hot apps off the shuffle.
+    joined = skew_aware_lookup(activity, matrix, "app_id", "left")
     cols = ["is_active"] + [f"app_label_{v}" for v in labels]
     return split_aggregate(joined, "event_id", "is_active", ACTIVITY_LEVELS, cols)
 

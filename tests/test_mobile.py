@@ -36,3 +36,51 @@ def test_approx_distinct_within_bound(spark, odd):
     for (t, c), est in got.items():
         exact = con.execute(f'SELECT count(DISTINCT "{c}") FROM {t}').fetchone()[0]
         assert abs(est - exact) <= 0.05 * exact and est >= 1
+
+
+def test_skew_aware_lookup_equals_plain_join(spark):
+    from tessera.operators.joins import skew_aware_lookup
+
+    fact = spark.createDataFrame([(i, 1 if i % 3 else (i % 50)) for i in range(3000)] + [(9999, None)],
+                                 "event_id long, app_id long")
+    dim = spark.createDataFrame([(a, a * 10) for a in range(0, 40)], "app_id long, v long")
+    got = skew_aware_lookup(fact, dim, "app_id", "left", hot_share=0.05, max_broadcast_bytes=1)
+    want = fact.join(dim, "app_id", "left")
+    assert sorted(got.select("event_id", "app_id", "v").collect()) == sorted(want.select("event_id", "app_id", "v").collect())
+
+
+def _tiny_mobile_tables(spark):
+    """Made-up tables for the test: two apps, two events with apps, one phone with three events."""
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="tessera-mobile-")
+    tables = {
+        "app_label_pairs": ([(1, 2), (1, 2), (1, 10), (2, 10)], "app_id long, label_id int"),
+        "app_activity": ([(100, 1, 1), (100, 2, 0), (101, 2, 1), (101, 9, 1)], "event_id long, app_id long, is_active int"),
+        "device_events": ([(100, 7, "2016-05-01 00:00:00", 3.0, 4.0), (101, 7, "2016-05-01 06:00:00", 0.0, 0.0),
+                           (102, 7, "2016-05-02 00:00:05", 6.0, 8.0)],
+                          "event_id long, device_id long, timestamp string, longitude double, latitude double"),
+        "phone_models": ([(7, "b", "m")], "device_id long, phone_brand string, device_model string"),
+        "device_groups": ([(7, "M", 30, "M28-31")], "device_id long, gender string, age int, group string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_flagship_worked_example(spark):
+    root = _tiny_mobile_tables(spark)
+    matrix = {r.app_id: (r.app_label_2, r.app_label_10) for r in mobile.app_label_matrix(spark, root).collect()}
+    assert matrix == {1: (2, 1), 2: (0, 1)}
+    ev = {r.event_id: r for r in mobile.event_label_activity(spark, root).collect()}
+    assert (ev[100].active_1_is_active, ev[100].active_1_app_label_2, ev[100].active_1_app_label_10) == (1, 2, 1)
+    assert (ev[101].active_1_is_active, ev[101].active_1_app_label_2, ev[101].active_1_app_label_10) == (2, 0, 1)
+    assert (ev[100].active_0_is_active, ev[100].active_0_app_label_2, ev[100].active_0_app_label_10) == (0, 0, 1)
+    assert (ev[101].active_0_is_active, ev[101].active_0_app_label_2) == (None, None)
+    row = mobile.device_training_table(spark, root).collect()[0]
+    assert (row.active_1_app_label_2_max, row.active_1_app_label_2_min, row.active_1_app_label_2_mean,
+            row.active_1_app_label_2_sum, row.active_1_app_label_2_size) == (2, 0, 1.0, 2, 3)
+    assert (row.device_time_min, row.device_time_max, row.device_time_diff) == (0, 5, 5)
+    assert (row.approx_dist_max, row.approx_dist_min, row.approx_dist_mean) == (10.0, 0.0, 5.0)
+    total = mobile.device_training_table(spark, root, wrap_days=False).collect()[0]
+    assert (total.device_time_max, total.device_time_diff) == (86405, 86405)

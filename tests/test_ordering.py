@@ -44,3 +44,15 @@ def test_rank_codes_numeric_order(spark):
     df = spark.createDataFrame([(10,), (2,), (10,), (None,)], "x int")
     got = dict(rank_codes(df, "x", "code").collect())
     assert got == {2: 0, 10: 1}
+
+
+def test_first_rows_and_union(spark):
+    from tessera.operators.joins import union_rows
+    from tessera.operators.ordering import first_rows
+
+    df = spark.createDataFrame([(i, float(i % 7)) for i in range(50)], "Id long, v double")
+    assert [r.Id for r in first_rows(df, 3, [F.col("v").desc(), "Id"]).collect()] == [6, 13, 20]
+    a = spark.createDataFrame([(1, 1.0, 0)], "Id long, x double, Response int")
+    b = spark.createDataFrame([(2, 2.0)], "Id long, x double")
+    got = sorted(union_rows({"train": a, "test": b}).collect())
+    assert got == [(1, 1.0, 0, "train"), (2, 2.0, None, "test")]
