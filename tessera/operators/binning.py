@@ -106,3 +106,25 @@ def in_windows(window: Column, listed: Sequence[int], missing_listed: bool) -> C
     """True when ``window`` is one of ``listed``, or NULL while the missing window is listed."""
     member = window.isin([int(w) for w in listed]) if listed else F.lit(False)
     return F.when(window.isNull(), F.lit(bool(missing_listed))).otherwise(member)
+
+
+def window_predicate(x: Column, edges: Sequence[float], listed: Sequence[int], missing_listed: bool) -> Column:
+    """The same rows as ``in_windows(window_of(x, edges), ...)``, as plain range tests on ``x``.
+
+    Contiguous listed windows merge into one ``lo < x <= hi`` range, so the predicate can be pushed
+    to the file scan and skip row groups by their min/max statistics.
+    """
+    n = len(edges) - 1
+    wanted = sorted({int(w) for w in listed if 0 <= int(w) < n})
+    ranges: list[tuple[int, int]] = []
+    for w in wanted:
+        if ranges and ranges[-1][1] == w - 1:
+            ranges[-1] = (ranges[-1][0], w)
+        else:
+            ranges.append((w, w))
+    pred = F.lit(False)
+    for a, b in ranges:
+        pred = pred | ((x > F.lit(float(edges[a]))) & (x <= F.lit(float(edges[b + 1]))))
+    if missing_listed:
+        pred = pred | x.isNull() | (x <= F.lit(float(edges[0]))) | (x > F.lit(float(edges[-1])))
+    return pred

@@ -37,11 +37,18 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read one table; ``columns`` prunes the scan to the named columns."""
+def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None,
+               where: Column | None = None) -> DataFrame:
+    """Read one table; ``columns`` prunes the scan to the named columns.
+
+    ``where`` filters the raw rows before NaN becomes NULL, so it can be pushed into the Parquet
+    scan (a NaN compares above every number there).
+    """
     df = spark.read.parquet(table_path(root, name))
     if columns is not None:
         df = df.select(*columns)
+    if where is not None:
+        df = df.where(where)
     return nan_to_null(df)
 
 
@@ -50,17 +57,18 @@ def measurement_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in (ID, LABEL, SPLIT)]
 
 
-def read_family(spark: SparkSession, root: str, family: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_family(spark: SparkSession, root: str, family: str, columns: Sequence[str] | None = None,
+                where: Column | None = None) -> DataFrame:
     """Train and test tables of one family stacked by name, tagged with ``split``.
 
-    ``Response`` exists only in numeric train; test rows get NULL there.
+    ``Response`` exists only in numeric train; test rows get NULL there. ``where`` is pushed to
+    both scans (see :func:`read_table`).
     """
     frames = []
     for split in ("train", "test"):
-        df = read_table(spark, root, f"{family}_{split}")
-        if columns is not None:
-            df = df.select(*[c for c in columns if c in df.columns])
-        frames.append(df.withColumn(SPLIT, F.lit(split)))
+        raw = spark.read.parquet(table_path(root, f"{family}_{split}"))
+        cols = [c for c in columns if c in raw.columns] if columns is not None else None
+        frames.append(read_table(spark, root, f"{family}_{split}", cols, where).withColumn(SPLIT, F.lit(split)))
     return frames[0].unionByName(frames[1], allowMissingColumns=True)
 
 
