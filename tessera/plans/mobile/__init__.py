@@ -148,3 +148,5 @@ DEVICE_LOCATION_PROFILE_SQL = read_sql(__file__, "device_location_profile")
 DEVICE_TIME_SPAN_SQL = read_sql(__file__, "device_time_span")
 DEVICE_PHONE_CODES_SQL = read_sql(__file__, "device_phone_codes")
 LABEL_ENCODE_GROUPS_SQL = read_sql(__file__, "label_encode_groups")
+APP_LABEL_MATRIX_SQL = read_sql(__file__, "app_label_matrix")
+EVENT_LABEL_ACTIVITY_SQL = read_sql(__file__, "event_label_activity")

@@ -84,3 +84,8 @@ def test_flagship_worked_example(spark):
     assert (row.approx_dist_max, row.approx_dist_min, row.approx_dist_mean) == (10.0, 0.0, 5.0)
     total = mobile.device_training_table(spark, root, wrap_days=False).collect()[0]
     assert (total.device_time_max, total.device_time_diff) == (86405, 86405)
+
+
+def test_label_matrix_and_event_activity_match_sql(spark, odd):
+    assert_same_rows(mobile.app_label_matrix(spark, odd), mobile.APP_LABEL_MATRIX_SQL, odd)
+    assert_same_rows(mobile.event_label_activity(spark, odd), mobile.EVENT_LABEL_ACTIVITY_SQL, odd)
