@@ -61,3 +61,8 @@ def select_listed_columns(df: DataFrame, names: Sequence[str], always: Sequence[
 def align_columns(test: DataFrame, train: DataFrame) -> DataFrame:
     """Restrict ``test`` to the columns of ``train`` that it has, in train order."""
     return test.select(*[c for c in train.columns if c in test.columns])
+
+
+def rename_columns(df: DataFrame, prefix: str = "", suffix: str = "", keep: Sequence[str] = ()) -> DataFrame:
+    """Add a prefix and/or suffix to every column name except those in ``keep`` (keys, labels)."""
+    return df.withColumnsRenamed({c: f"{prefix}{c}{suffix}" for c in df.columns if c not in set(keep)})
