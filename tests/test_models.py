@@ -71,3 +71,9 @@ def test_grid_ranking(spark):
     got = {(r.n_trees, r.max_depth): r.rank for r in pm._ranked(
         spark, rows, "n_trees int, max_depth int, mean_mcc double", "rank_test").collect()}
     assert got == {(500, 4): 1, (1000, 3): 2, (500, 3): 3}
+
+
+def test_random_forest_quality_bar(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    row = pm._holdout(spark, root, ml.random_forest(), 0.2, "rf_quality").collect()[0]
+    assert row.auc >= 0.55
