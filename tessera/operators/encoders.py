@@ -15,6 +15,7 @@ from tessera.operators.ordering import number_small_or_large, rank_codes
 
 NAN_NAME = "NaN"
 MISSING_LEVEL = "missing"
+MAX_ONE_HOT_LEVELS = 10_000
 MAX_MAP_ENTRIES = 20_000  # larger lookups join instead of growing the plan with literals
 
 
@@ -128,14 +129,18 @@ def apply_codes(df: DataFrame, vocab: DataFrame, columns: Sequence[str], fill_mi
     return out
 
 
-def one_hot_encode(df: DataFrame, vocab: DataFrame, columns: Sequence[str]) -> DataFrame:
+def one_hot_encode(df: DataFrame, vocab: DataFrame, columns: Sequence[str],
+                   max_levels: int = MAX_ONE_HOT_LEVELS) -> DataFrame:
     """One 0/1 column ``<col>_<level>`` per level of the fitted vocabulary, plus ``<col>_nan``.
 
-    Levels come from a small fitted vocabulary (collected, bounded by its size); the encoding is a
-    single projection.
+    Every level becomes a column, so the vocabulary is collected only up to ``max_levels``
+    entries and a larger one is an error; the encoding is a single projection.
     """
+    rows = vocab.select("column", "level").orderBy("column", "level").limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
+        raise ValueError(f"more than {max_levels} one-hot levels; select fewer columns or levels first")
     levels: dict[str, list[str]] = {}
-    for r in vocab.select("column", "level").orderBy("column", "level").collect():
+    for r in rows:
         levels.setdefault(r["column"], []).append(r["level"])
     keep = [c for c in df.columns if c not in columns]
     exprs = [F.col(c) for c in keep]
