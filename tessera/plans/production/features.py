@@ -152,11 +152,21 @@ def row_categorical_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per part of both splits: missing and present counts, sum, mean, min and max of its
     target-encoded categorical cells."""
     encoded, names = target_encoded(spark, root)
-    packed = encoded.select(ID, SPLIT, rowwise.pack(names).alias("_v"))
-    with_p = packed.select(ID, SPLIT, "_v", rowwise.present(F.col("_v")).alias("_p"))
-    stats = {"nan": "cat_nan_col_count", "reg": "cat_reg_col_count", "sum": "cat_sum", "mean": "cat_mean",
-             "min": "cat_min", "max": "cat_max"}
-    return with_p.select(ID, SPLIT, *rowwise.summary(F.col("_v"), F.col("_p"), rowwise.code_array([0]), 0, stats))
+    return categorical_summary_of(encoded, names)
+
+
+CATEGORICAL_STATS = {"nan": "cat_nan_col_count", "reg": "cat_reg_col_count", "sum": "cat_sum", "mean": "cat_mean",
+                     "min": "cat_min", "max": "cat_max"}
+
+
+def categorical_summary_of(encoded: DataFrame, names: list[str], keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns (default ``Id``, ``split``) plus the categorical row summary of already
+    encoded rows, in one projection chain."""
+    keep = keep or [ID, SPLIT]
+    packed = encoded.select(*keep, rowwise.pack(names).alias("_v"))
+    with_p = packed.select(*keep, "_v", rowwise.present(F.col("_v")).alias("_p"))
+    return with_p.select(*keep, *rowwise.summary(F.col("_v"), F.col("_p"), rowwise.code_array([0]), 0,
+                                                 CATEGORICAL_STATS))
 
 
 def numeric_feature_table(spark: SparkSession, root: str) -> DataFrame:

@@ -47,9 +47,15 @@ def index_features(spark: SparkSession, root: str) -> DataFrame:
 
     The four sorting permutations share two distributed sorts; divisions by zero give NULL.
     """
+    return index_features_of(row_time_change(spark, root))
+
+
+def index_features_of(time_change: DataFrame) -> DataFrame:
+    """:func:`index_features` from an already computed time-change block (``Id``, ``split``,
+    first/last change times, their ratio and ``first_date_value``)."""
     # The change times are stored once as a narrow table: three branches read them, and the
     # array filter behind them must not be inlined into every branch's plan.
-    change = cut_lineage(row_time_change(spark, root).select(
+    change = cut_lineage(time_change.select(
         ID, SPLIT, "first_time_value", "last_time_value", "time_ratio_value",
         F.col("first_date_value").alias("start_time")))
     perms = sort_permutations(change, ID, {
