@@ -85,7 +85,7 @@ def important_features(spark: SparkSession, root: str, threshold: float | None =
             .select("feature", F.coalesce("in_tables", F.lit(False)).alias("in_tables")))
 
 
-def _packed(spark: SparkSession, root: str, family: str, dtype: str = "double"):
+def _packed(spark: SparkSession, root: str, family: str):
     names = family_columns(spark, root, family)
     codes, nan_code = codes_in_header_order(names)
     pooled = read_family(spark, root, family)
