@@ -22,6 +22,8 @@ def local_session(app_name: str = "tessera", cores: str = "*", shuffle_partition
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Feature tables project and aggregate hundreds of columns; keep them in generated code.
+        .config("spark.sql.codegen.maxFields", "1000")
         .getOrCreate()
     )
 
