@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
@@ -35,11 +35,13 @@ def applied_batches(spark: SparkSession, store: str) -> set[int]:
 def read_latest(spark: SparkSession, store: str, key: Sequence[str]) -> DataFrame:
     """Each key's row from the newest batch that wrote it.
 
-    A window per key is bounded by the number of batches that touched that key, never by rows.
+    ``max_by`` over the batch id is a partial aggregate, so a key rewritten by many batches is
+    reduced map-side instead of being gathered into one window partition.
     """
     rows = spark.read.parquet(store)
-    w = Window.partitionBy(*key).orderBy(F.col(BATCH).desc())
-    return rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", BATCH)
+    values = [c for c in rows.columns if c not in (*key, BATCH)]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_row"))
+    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def read_summed(spark: SparkSession, store: str, key: Sequence[str], value: str) -> DataFrame:
