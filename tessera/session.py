@@ -51,11 +51,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh path under the shared work folder for a job's outputs (one per call)."""
+    """A fresh path under the shared work folder for a job's outputs (one per call).
+
+    The folder's scheme is kept, so that a ``file:`` folder is not looked up in a cluster's default
+    file system.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "tessera-out", *parts, uuid.uuid4().hex[:12])
+    return "/".join([root, "tessera-out", *parts, uuid.uuid4().hex[:12]])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared work folder and read back.
+
+    Used for narrow intermediate tables that several branches read: they are computed once, survive
+    lost executors, and a join over them can split a hot key because both sides are exchanged.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
