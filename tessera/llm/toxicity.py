@@ -29,6 +29,8 @@ DISCOUNT = 1.0
 MODEL_RUNS = 1 << 20
 #: Most labelled texts that the final score curve is fitted on.
 CURVE_TEXTS = 20_000
+#: Most labelled documents that the models learn from.
+MAX_LABELS = 1_000_000
 #: Ratio per byte from which a word counts towards a text's worst words, and how many those are.
 NOTABLE = 0.15
 WORST = 5
@@ -220,10 +222,15 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic`` of the labelled documents outside the held-out fifth."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELS) -> DataFrame:
+    """``text, toxic`` of about ``most`` labelled documents at most, none from the held-out fifth.
+
+    So many labels fit a broadcast, which spares the texts a shuffle.
+    """
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    share = min(1.0, most / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
