@@ -59,7 +59,7 @@ class GradeModel:
         mean, square, n = np.zeros_like(value), np.zeros_like(value), len(self.weights)
         for step in range(1, STEPS + 1 if len(grade) else 1):
             cuts = value[n] + np.concatenate([[0], np.cumsum(np.exp(value[n + 1:]))])
-            below = self._below(x @ value[:n], cuts)
+            below = self._below(x @ value[:n].astype(x.dtype), cuts)
             rows = np.arange(len(grade))
             low, high = below[rows, grade], below[rows, grade + 1]
             chance = np.maximum(high - low, 1e-9)
@@ -68,7 +68,7 @@ class GradeModel:
             slope[rows, grade + 1] -= high * (1 - high) / chance
             cut_slope = slope[:, 1:-1].mean(axis=0)
             tail = np.cumsum(cut_slope[::-1])[::-1]
-            grad = np.concatenate([x.T @ (1 - low - high) / len(grade) + 1e-4 * value[:n], tail[:1],
+            grad = np.concatenate([x.T @ (1 - low - high).astype(x.dtype) / len(grade) + 1e-4 * value[:n], tail[:1],
                                    tail[1:] * np.exp(value[n + 1:])])
             mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2
             value -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
