@@ -9,9 +9,13 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SECONDS_PER_DAY = 86400
 
 
-def parse_timestamp(c: Column | str, fmt: str = TIME_FORMAT) -> Column:
-    """Text to a time without zone; text that does not match ``fmt`` or names no real time gives NULL."""
-    return F.try_to_timestamp(F.col(c) if isinstance(c, str) else c, F.lit(fmt)).cast("timestamp_ntz")
+def parse_timestamp(c: Column | str) -> Column:
+    """Text to a time without zone; text that does not match ``TIME_FORMAT`` or names no real time gives NULL.
+
+    The text is read without any zone, so that a time which the session's zone skips in spring stays.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    return F.when(F.try_to_timestamp(text, F.lit(TIME_FORMAT)).isNotNull(), text.try_cast("timestamp_ntz"))
 
 
 def elapsed_seconds(start: Column, end: Column, wrap_days: bool = False) -> Column:

@@ -10,25 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import maybe_broadcast
-from tessera.operators.ordering import number_small_or_large, rank_codes
+from tessera.operators.ordering import global_row_number, rank_codes
 
 NAN_NAME = "NaN"
 MISSING_LEVEL = "missing"
-MAX_ONE_HOT_LEVELS = 10_000
-MAX_MAP_ENTRIES = 20_000  # larger lookups join instead of growing the plan with literals
 
 
 def label_encode(df: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
     """Replace each column by its value's 0-based position among the column's sorted distinct values.
 
     Text sorts by code point, numbers numerically. Codes are dense. NULL stays NULL. Each code
-    table is numbered with a distributed sort and joined back (broadcast when it is small).
+    table is numbered with a distributed sort and joined back.
     """
     out = df
     for c in columns:
         codes = rank_codes(df, c, "_code")
-        out = out.join(maybe_broadcast(codes), c, "left").withColumn(c + suffix, F.col("_code")).drop("_code")
+        out = out.join(codes, c, "left").withColumn(c + suffix, F.col("_code")).drop("_code")
     return out
 
 
@@ -54,7 +51,7 @@ def level_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     values = df.select(F.explode(F.array_compact(F.array(*[F.col(c).cast("string") for c in columns]))).alias("level"))
     distinct = values.distinct()
-    return number_small_or_large(distinct, ["level"], out="level_number").select(
+    return global_row_number(distinct, ["level"], out="level_number").select(
         "level", F.col("level_number").cast("int").alias("level_number"))
 
 
@@ -90,66 +87,47 @@ def _group_key(group: Sequence[str], level: Column) -> Column:
     return F.concat_ws(_SEP, *parts, level) if parts else level
 
 
-def apply_codes(df: DataFrame, vocab: DataFrame, columns: Sequence[str], fill_missing: bool = False,
-                group: Sequence[str] = (), max_map_entries: int = MAX_MAP_ENTRIES) -> DataFrame:
+def _look_up_cells(df: DataFrame, columns: Sequence[str], key: Sequence[str], table: DataFrame, value: str,
+                   fill_missing: bool = False, group: Sequence[str] = ()) -> DataFrame:
+    """``df`` with a column ``_<column>`` for each of ``columns``: its cell's value in ``table``.
+
+    All cells meet the table in one join in long form, ``(key, column, level)``, whatever the number of
+    columns and levels; adaptive execution broadcasts a small table and splits hot levels of a large
+    one. ``key`` names each row of ``df``.
+    """
+    own = [c for c in group if c not in key]
+    cells = _unpivot(df, [*key, *own], columns)
+    cells = cells.withColumn("level", F.coalesce("level", F.lit(MISSING_LEVEL))) if fill_missing else cells.where("level IS NOT NULL")
+    cell = _group_key(["column", *group], F.col("level"))
+    found = cells.select(*key, "column", cell.alias("_cell")).join(
+        table.select(cell.alias("_cell"), F.col(value).alias("_value")), "_cell")
+    wide = found.groupBy(*key).pivot("column", list(columns)).agg(F.first("_value"))
+    return df.join(wide.select(*key, *[F.col(c).alias(f"_{c}") for c in columns]), list(key), "left")
+
+
+def apply_codes(df: DataFrame, vocab: DataFrame, columns: Sequence[str], key: Sequence[str],
+                fill_missing: bool = False, group: Sequence[str] = ()) -> DataFrame:
     """Replace each text column by its code from ``vocab`` (see :func:`joint_vocabulary`).
 
-    When the whole vocabulary has at most ``max_map_entries`` entries it is shipped as literal
-    maps keyed by (group, level) and the lookup is a single projection; otherwise each column is
-    joined to its code table with NULL-safe group keys. Values absent from the vocabulary get NULL.
+    ``key`` names each row. Values absent from the vocabulary get NULL.
     """
-    def key_of(c: Column) -> Column:
-        c = c.cast("string")
-        return F.coalesce(c, F.lit(MISSING_LEVEL)) if fill_missing else c
-
-    group = list(group)
-    n = vocab.limit(max_map_entries + 1).count()
-    if n <= max_map_entries:
-        rows = vocab.select(*group, "column", "level", "code").collect()
-        maps: dict[str, list] = {}
-        for r in rows:
-            key = _SEP.join([_NULL_GROUP if r[g] is None else str(r[g]) for g in group] + [r["level"]])
-            maps.setdefault(r["column"], []).extend([F.lit(key), F.lit(r["code"])])
-        exprs = []
-        for c in df.columns:
-            if c in columns:
-                m = F.create_map(*maps[c]) if c in maps else None
-                looked = F.element_at(m, _group_key(group, key_of(F.col(c)))) if m is not None else F.lit(None)
-                exprs.append(F.when(key_of(F.col(c)).isNull(), F.lit(None)).otherwise(looked).cast("int").alias(c))
-            else:
-                exprs.append(F.col(c))
-        return df.select(*exprs)
-    out = df
-    for c in columns:
-        table = vocab.where(F.col("column") == c).select(
-            _group_key(group, F.col("level")).alias("_gk"), F.col("code").alias("_code"))
-        out = (out.withColumn("_gk", _group_key(group, key_of(F.col(c))))
-               .join(table, "_gk", "left")
-               .withColumn(c, F.col("_code").cast("int")).drop("_gk", "_code"))
-    return out
+    found = _look_up_cells(df, columns, key, vocab, "code", fill_missing, group)
+    return found.select(*[F.col(f"_{c}").cast("int").alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
-def one_hot_encode(df: DataFrame, vocab: DataFrame, columns: Sequence[str],
-                   max_levels: int = MAX_ONE_HOT_LEVELS) -> DataFrame:
+def one_hot_encode(df: DataFrame, vocab: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One 0/1 column ``<col>_<level>`` per level of the fitted vocabulary, plus ``<col>_nan``.
 
-    Every level becomes a column, so the vocabulary is collected only up to ``max_levels``
-    entries and a larger one is an error; the encoding is a single projection.
+    The text ``nan`` counts as missing. Every level becomes a column, so the driver reads the
+    vocabulary to build them; the encoding is a single projection.
     """
-    rows = vocab.select("column", "level").orderBy("column", "level").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} one-hot levels; select fewer columns or levels first")
     levels: dict[str, list[str]] = {}
-    for r in rows:
+    for r in vocab.select("column", "level").orderBy("column", "level").collect():
         levels.setdefault(r["column"], []).append(r["level"])
-    keep = [c for c in df.columns if c not in columns]
-    exprs = [F.col(c) for c in keep]
+    exprs = [F.col(c) for c in df.columns if c not in columns]
     for c in columns:
-        for lv in levels.get(c, []):
-            if lv == "nan":
-                continue
-            exprs.append(F.col(c).cast("string").eqNullSafe(F.lit(lv)).cast("int").alias(f"{c}_{lv}"))
-        exprs.append(F.col(c).isNull().cast("int").alias(f"{c}_nan"))
+        text = F.coalesce(F.col(c).cast("string"), F.lit("nan"))
+        exprs += [(text == lv).cast("int").alias(f"{c}_{lv}") for lv in [*[x for x in levels.get(c, []) if x != "nan"], "nan"]]
     return df.select(*exprs)
 
 
@@ -167,27 +145,12 @@ def fit_target_encoding(train: DataFrame, labels: DataFrame, key: str, label: st
 
 
 def apply_target_encoding(df: DataFrame, table: DataFrame, prior: DataFrame, columns: Sequence[str],
-                          max_map_entries: int = MAX_MAP_ENTRIES) -> DataFrame:
-    """Replace each categorical column by its level's mean label; unseen levels get the prior; NULL stays NULL."""
-    n = table.limit(max_map_entries + 1).count()
-    p = prior.collect()[0]["value"]
-    if n <= max_map_entries:
-        maps: dict[str, list] = {}
-        for r in table.collect():
-            maps.setdefault(r["column"], []).extend([F.lit(r["level"]), F.lit(r["value"])])
-        exprs = []
-        for c in df.columns:
-            if c in columns:
-                looked = F.element_at(F.create_map(*maps[c]), F.col(c).cast("string")) if c in maps else F.lit(None)
-                exprs.append(F.when(F.col(c).isNull(), F.lit(None))
-                             .otherwise(F.coalesce(looked.cast("double"), F.lit(p).cast("double"))).alias(c))
-            else:
-                exprs.append(F.col(c))
-        return df.select(*exprs)
-    out = df
-    for c in columns:
-        t = table.where(F.col("column") == c).select(F.col("level").alias("_lv"), F.col("value").alias("_v"))
-        out = (out.withColumn("_lv", F.col(c).cast("string")).join(t, "_lv", "left")
-               .withColumn(c, F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.coalesce("_v", F.lit(p).cast("double"))))
-               .drop("_lv", "_v"))
-    return out
+                          key: Sequence[str]) -> DataFrame:
+    """Replace each categorical column by its level's mean label; unseen levels get the prior; NULL stays NULL.
+
+    ``key`` names each row.
+    """
+    p = F.lit(prior.collect()[0]["value"]).cast("double")
+    found = _look_up_cells(df, columns, key, table, "value")
+    return found.select(*[F.when(F.col(c).isNotNull(), F.coalesce(f"_{c}", p)).alias(c) if c in columns else F.col(c)
+                          for c in df.columns])

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,24 +81,3 @@ def confusion(df: DataFrame, label: str, prediction: str) -> DataFrame:
     den = F.sqrt((d["tp"] + d["fp"]) * (d["tp"] + d["fn"]) * (d["tn"] + d["fp"]) * (d["tn"] + d["fn"]))
     mcc = F.when(den == 0, F.lit(0.0)).otherwise((d["tp"] * d["tn"] - d["fp"] * d["fn"]) / den)
     return counts.select("tp", "tn", "fp", "fn", mcc.alias("mcc"))
-
-
-class MCCEvaluator(Evaluator):
-    """MLlib evaluator of the Matthews correlation at a probability threshold (larger is better)."""
-
-    def __init__(self, labelCol: str = "label", probabilityCol: str = "probability", threshold: float = 0.5):
-        super().__init__()
-        self.labelCol = labelCol
-        self.probabilityCol = probabilityCol
-        self.threshold = threshold
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        from pyspark.ml.functions import vector_to_array
-
-        score = vector_to_array(F.col(self.probabilityCol))[1]
-        scored = dataset.select(F.col(self.labelCol).cast("int").alias("y"),
-                                (score >= F.lit(self.threshold)).cast("int").alias("p"))
-        return float(confusion(scored, "y", "p").collect()[0]["mcc"])
-
-    def isLargerBetter(self) -> bool:
-        return True

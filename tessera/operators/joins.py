@@ -1,9 +1,4 @@
-"""Key joins with an explicit, checked broadcast decision.
-
-A side is broadcast only after counting its rows against a limit derived from its estimated row
-width, so what is shipped to every executor has a proven bound. Beyond the limit the join shuffles on the key; adaptive execution
-then splits skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
-"""
+"""Key joins. Which side is broadcast is left to the optimiser, which knows the sizes at run time."""
 
 from __future__ import annotations
 
@@ -11,53 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-STRING_BYTES = 48  # assumed width of a text cell when sizing a broadcast
-
-
-def row_bytes(df: DataFrame) -> int:
-    """An estimate of one row's size from the schema (fixed-width types exact, text assumed)."""
-    total = 16
-    for f in df.schema.fields:
-        d = f.dataType
-        if isinstance(d, (T.StringType, T.BinaryType)):
-            total += STRING_BYTES
-        elif isinstance(d, (T.ArrayType, T.MapType, T.StructType)):
-            total += 8 * STRING_BYTES
-        else:
-            total += 8
-    return total
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int | None = None,
-                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its counted rows fit the limit, else ``df`` unchanged.
-
-    The limit is ``max_rows`` if given, otherwise as many rows of the estimated width as fit in
-    ``max_bytes``. Counting stops at the limit, so a large side costs one bounded scan.
-    """
-    limit = max_rows if max_rows is not None else max(1, max_bytes // row_bytes(df))
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
-def join_lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
-                max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Join a fact table to a dimension on key column(s); the dimension is broadcast if small."""
-    return fact.join(maybe_broadcast(dim, max_bytes=max_broadcast_bytes), on, how)
-
-
-def join_left_key(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Left join on the row key: every left row kept, right columns NULL where unmatched."""
-    return left.join(right, key, "left")
-
-
-def join_outer_key(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Full outer join on the row key, keeping one key column."""
-    return left.join(right, key, "full")
-
 
 def combine_blocks(blocks: Sequence[DataFrame], key: str | Sequence[str]) -> DataFrame:
     """Put feature blocks side by side, aligned on the key (full outer). Repeated names are an error."""
@@ -97,18 +45,13 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
     return [r[key] for r in rows]
 
 
-def skew_aware_lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                      hot_share: float = 0.01, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def skew_aware_lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", hot_share: float = 0.01) -> DataFrame:
     """Join a fact table to a keyed dimension when a few keys may hold much of the fact table.
 
-    A dimension that fits the broadcast limit is simply broadcast. Otherwise the fact rows of hot
-    keys (each above ``hot_share`` of the rows, so at most 1 / hot_share keys) are joined to just
-    those keys' dimension rows, broadcast; all other rows take the ordinary shuffle join, where no
-    key is hot any more. The two parts are stacked back together.
+    The fact rows of hot keys (each above ``hot_share`` of the rows, so at most 1 / hot_share keys) are
+    joined to just those keys' dimension rows, broadcast; all other rows take the ordinary join, where
+    no key is hot any more. The two parts are stacked back together.
     """
-    small = maybe_broadcast(dim, max_bytes=max_broadcast_bytes)
-    if small is not dim:
-        return fact.join(small, key, how)
     hot = hot_keys(fact, key, hot_share)
     if not hot:
         return fact.join(dim, key, how)

@@ -111,31 +111,13 @@ def sort_permutation(df: DataFrame, key: str, value: str, out: str) -> DataFrame
     )
 
 
-SMALL_TABLE_ROWS = 1_000_000
-
-
-def number_small_or_large(df: DataFrame, order_by: Sequence[Column | str], out: str,
-                          small_rows: int = SMALL_TABLE_ROWS, num_partitions: int | None = None) -> DataFrame:
-    """Row numbers in a total order, choosing the plan by the table's checked size.
-
-    A table of at most ``small_rows`` rows (counted first, with a limit) is numbered by a plain
-    window in one task: its size is proven small. Anything larger goes through the distributed
-    :func:`global_row_number`.
-    """
-    n = df.limit(small_rows + 1).count()
-    if n <= small_rows:
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*_cols(order_by))).cast("bigint"))
-    return global_row_number(df, order_by, out=out, num_partitions=num_partitions)
-
-
 def rank_codes(df: DataFrame, column: str, out: str, num_partitions: int | None = None) -> DataFrame:
     """Dense 0-based codes of the distinct non-NULL values of ``column`` in ascending order.
 
-    Returns the code table ``(column, out)``. Vocabularies are numbered in one task only when
-    their checked size is small; otherwise with the range-partitioned numbering.
+    Returns the code table ``(column, out)``.
     """
     distinct = df.select(column).where(F.col(column).isNotNull()).distinct()
-    numbered = number_small_or_large(distinct, [column], "_pos", num_partitions=num_partitions)
+    numbered = global_row_number(distinct, [column], out="_pos", num_partitions=num_partitions)
     return numbered.select(column, (F.col("_pos") - 1).cast("int").alias(out))
 
 
@@ -195,13 +177,6 @@ def running_total(df: DataFrame, order_by: Sequence[Column | str], value: str, o
             .withColumn(out, F.col("_run") + F.col("_off")).drop("_part", "_run", "_off"))
 
 
-def neighbour_diffs(df: DataFrame, key: str, order_by: Sequence[str], value: str,
-                    prev_out: str, next_out: str) -> DataFrame:
-    """``(key, prev_out, next_out)``: ``value`` minus the previous and minus the next row's value in
-    the order of ``order_by`` (NULLs last, ties by ``key``)."""
-    return neighbour_diffs_many(df, key, order_by, {value: (prev_out, next_out)})
-
-
 def neighbour_diffs_many(df: DataFrame, key: str, order_by: Sequence[str],
                          values: dict[str, tuple[str, str]]) -> DataFrame:
     """Previous- and next-row differences of several value columns under one shared ordering.

@@ -93,16 +93,20 @@ def label_encode_groups(spark: SparkSession, root: str) -> DataFrame:
     return coded.select("device_id", F.col("group_code").cast("int"), F.col("age_code").cast("int"))
 
 
-def event_label_activity(spark: SparkSession, root: str, labels: list | None = None) -> DataFrame:
+def event_label_activity(spark: SparkSession, root: str, labels: list | None = None,
+                         events: DataFrame | None = None) -> DataFrame:
     """Per event and activity level: the number of rows and the summed label counts of its apps.
 
     Columns ``active_<level>_is_active`` and ``active_<level>_app_label_<id>``. Apps without labels
     contribute NULL label counts; an event with no row at a level has NULL in that level's columns.
+    ``events`` limits the result to the events whose ``event_id`` it holds.
     """
     pairs = read_table(spark, root, "app_label_pairs")
     labels = labels if labels is not None else fit_labels(pairs)
     matrix = count_matrix(pairs, labels=labels)
     activity = read_table(spark, root, "app_activity")
+    if events is not None:
+        activity = activity.join(events.select("event_id"), "event_id", "left_semi")
     # One app holds about a tenth of the activity rows: the lookup splits hot apps off the shuffle.
     joined = skew_aware_lookup(activity, matrix, "app_id", "left")
     cols = ["is_active"] + [f"app_label_{v}" for v in labels]
@@ -117,33 +121,23 @@ def device_training_table(spark: SparkSession, root: str, wrap_days: bool = True
     ``_size`` (the phone's event count). Time-span columns keep only the seconds part of each
     difference unless ``wrap_days`` is False. Phones without events keep NULL features.
     """
-    per_event = event_label_activity(spark, root)
-    ev = events(spark, root)
+    labelled = read_table(spark, root, "device_groups", ["device_id", "group"])
+    log = events(spark, root)
+    ev = log.join(labelled, "device_id", "left_semi")
+    per_event = event_label_activity(spark, root, events=ev)
     ev_feat = ev.join(per_event, "event_id", "left")
     activity_cols = [c for c in per_event.columns if c != "event_id"]
     profile = group_profile(ev_feat.select("device_id", *activity_cols), "device_id", activity_cols)
-    span = group_time_span(ev.select("device_id", "timestamp"), "device_id", "timestamp", wrap_days)
+    span = group_time_span(ev.select("device_id", "timestamp"), "device_id", "timestamp", wrap_days,
+                           start=log.select(F.min("timestamp")).scalar())
     geo = group_geo_profile(ev.select("device_id", "longitude", "latitude"), "device_id")
     phones = device_phone_codes(spark, root)
-    labelled = read_table(spark, root, "device_groups", ["device_id", "group"])
     out = labelled
     for block in (phones, span, geo, profile):
         out = out.join(block, "device_id", "left")
     return out
 
 
-def device_activity_slice(spark: SparkSession, root: str) -> DataFrame:
-    """Per labelled phone: active-app rows per label and the time span of its events."""
-    per_event = event_label_activity(spark, root)
-    ev = events(spark, root)
-    active_cols = [c for c in per_event.columns if c.startswith("active_1_")]
-    prof = group_profile(ev.join(per_event, "event_id", "left").select("device_id", *active_cols),
-                         "device_id", active_cols, {"sum": F.sum})
-    span = group_time_span(ev.select("device_id", "timestamp"), "device_id", "timestamp", wrap_days=False)
-    return read_table(spark, root, "device_groups", ["device_id"]).join(prof, "device_id", "left").join(
-        span, "device_id", "left")
-
-
 DEVICE_LOCATION_PROFILE_SQL = read_sql(__file__, "device_location_profile")
 DEVICE_TIME_SPAN_SQL = read_sql(__file__, "device_time_span")
 DEVICE_PHONE_CODES_SQL = read_sql(__file__, "device_phone_codes")

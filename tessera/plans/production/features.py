@@ -145,7 +145,7 @@ def target_encoded(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]
     train = read_table(spark, root, "categorical_train")
     table, prior = fit_target_encoding(train, train_labels(spark, root), ID, LABEL, names)
     pooled = read_family(spark, root, "categorical")
-    return apply_target_encoding(pooled, table, prior, names), names
+    return apply_target_encoding(pooled, table, prior, names, [ID, SPLIT]), names
 
 
 def row_categorical_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -131,9 +131,10 @@ def _ranked(spark: SparkSession, rows: list[tuple], schema: str, name: str) -> D
     return spark.read.parquet(out)
 
 
-def forest_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Two-fold stratified cross-validated MCC of 25 random-forest settings (trees x depth)."""
-    grid = [(t, d) for t in FOREST_TREES for d in DEPTHS]
+def forest_grid_search(spark: SparkSession, root: str, trees: Sequence[int] = FOREST_TREES,
+                       depths: Sequence[int] = DEPTHS) -> DataFrame:
+    """Two-fold stratified cross-validated MCC of random-forest settings (trees x depth)."""
+    grid = [(t, d) for t in trees for d in depths]
     res = _search(spark, root, [ml.random_forest(t, d) for t, d in grid])
     rows = [(t, d, r["mean_mcc"]) for (t, d), r in zip(grid, res)]
     return _ranked(spark, rows, "n_trees int, max_depth int, mean_mcc double", "forest_grid")
@@ -171,9 +172,9 @@ def sampled_settings(seed: int = 100, budget: int = MAX_TRIALS) -> list[tuple[fl
     return points[:budget]
 
 
-def sampled_boosting_search(spark: SparkSession, root: str) -> DataFrame:
+def sampled_boosting_search(spark: SparkSession, root: str, settings: Sequence[tuple[float, int]] | None = None) -> DataFrame:
     """Cross-validated AUC and MCC of seeded random (eta, rounds) settings within the trial budget."""
-    settings = sampled_settings()
+    settings = settings or sampled_settings()
     specs = [ml.boosted_trees(n, 5, step=e, subsample=0.8, feature_fraction=0.8, seed=100, positive_weight=1.0)
              for e, n in settings]
     res = _search(spark, root, specs)
@@ -190,12 +191,13 @@ IMPORTANCE_MODELS = (("random_forest", ml.random_forest()), ("extra_trees", ml.e
                      ("boosted_trees", ml.boosted_trees()))
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str,
+                       models: Sequence[tuple[str, ml.ModelSpec]] = IMPORTANCE_MODELS) -> DataFrame:
     """Per fitted model and feature, the normalised importance (0 for unused features)."""
     train, _, features = feature_rows(spark, root)
     train = train.cache()
     rows = []
-    for name, spec in IMPORTANCE_MODELS:
+    for name, spec in models:
         model = ml.fit_model(train, features, spec, LABEL)
         rows += [(name, f, v) for f, v in ml.importances(model, features)]
     train.unpersist()
@@ -224,16 +226,16 @@ def predict_model_list(df: DataFrame, folder: str, n_models: int, keep: Sequence
     return out.select(*keep, *scores, (mean / n_models).alias("mean_score"))
 
 
-def model_ensemble_scores(spark: SparkSession, root: str) -> DataFrame:
+def model_ensemble_scores(spark: SparkSession, root: str, specs: Sequence[ml.ModelSpec] = ENSEMBLE) -> DataFrame:
     """The model list fitted on the stratified fit rows, saved, reloaded and scoring validation parts."""
     train, _, features = feature_rows(spark, root)
     split = stratified_split(train, ID, LABEL, 0.2, seed=0).cache()
     base = work_path(spark, "ensemble")
     folder = os.path.join(base, "models")
-    train_model_list(spark, split.where(~F.col("is_validation")).drop("is_validation"), features, ENSEMBLE, folder)
+    train_model_list(spark, split.where(~F.col("is_validation")).drop("is_validation"), features, specs, folder)
     validation = split.where(F.col("is_validation")).drop("is_validation")
     out = os.path.join(base, "predictions")
-    predict_model_list(validation, folder, len(ENSEMBLE), [ID, LABEL]).write.mode("overwrite").parquet(out)
+    predict_model_list(validation, folder, len(specs), [ID, LABEL]).write.mode("overwrite").parquet(out)
     split.unpersist()
     return spark.read.parquet(out)
 
@@ -252,3 +254,34 @@ def score_saved_models(spark: SparkSession, test: DataFrame, folder: str, n_mode
         "prediction", (F.col("mean_score") >= 0.5).cast("int"))
     scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# Quick versions of the jobs above: MLlib fits boosting rounds one after the other, so thousands take half an hour.
+QUICK_MODELS = (("random_forest", ml.random_forest(50)), ("extra_trees", ml.extra_trees(50)),
+                ("boosted_trees", ml.boosted_trees(10, 4, step=0.1)))
+
+
+def quick_boosted_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Class-weighted boosted trees of 20 rounds (step 0.1, depth 4) scoring every test part."""
+    return _fit_and_score_test(spark, root, ml.boosted_trees(20, 4, step=0.1), "quick_boosted")
+
+
+def quick_forest_search(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated MCC of four small random forests (20 or 50 trees, depth 3 or 5)."""
+    return forest_grid_search(spark, root, (20, 50), (3, 5))
+
+
+def quick_boosting_trials(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated AUC and MCC of three seeded random boosting settings of 5 to 10 rounds."""
+    draw = random.Random(100)
+    return sampled_boosting_search(spark, root, [(round(draw.uniform(0.05, 0.3), 3), draw.randint(5, 10)) for _ in range(3)])
+
+
+def quick_model_average(spark: SparkSession, root: str) -> DataFrame:
+    """Three quick models fitted, saved and reloaded: their scores of the validation parts and the average."""
+    return model_ensemble_scores(spark, root, [spec for _, spec in QUICK_MODELS])
+
+
+def quick_importances(spark: SparkSession, root: str) -> DataFrame:
+    """How much each feature contributes to each of the quick models, for feature selection to read."""
+    return feature_importance(spark, root, QUICK_MODELS)

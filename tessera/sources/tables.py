@@ -26,6 +26,13 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """The folder and file pattern from which to stream one table, be it a single file or a folder of files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(root, name), "*.parquet") if status.isDirectory() else (root, f"{name}.parquet")
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every float column, in one projection."""
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}

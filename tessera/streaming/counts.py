@@ -1,8 +1,7 @@
 """Per-app label counts in long form, merged batch by batch with exactly-once application.
 
-The store holds each applied batch's pair counts under its batch id, and the stored table is
-their sum per ``(app_id, label_id)``: a merge adds a batch's counts and inserts new pairs, no row
-is deleted, and a retried batch overwrites its own partition, so it is counted once.
+The stored table has one row per ``(app_id, label_id)``: a merge adds a batch's counts and inserts new
+pairs, no row is deleted, and a retried batch starts from the state before it, so it is counted once.
 """
 
 from __future__ import annotations
@@ -10,24 +9,29 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.aggregates import pair_counts
 from tessera.plans import read_sql
 from tessera.session import work_path
-from tessera.streaming.store import read_summed, upsert_batch
+from tessera.sources.tables import stream_source
+from tessera.streaming.store import merge_batch, read_state
 
 PAIRS_SCHEMA = T.StructType([T.StructField("app_id", T.LongType()), T.StructField("label_id", T.IntegerType())])
 
 
 def merge_pair_counts(pairs: DataFrame, store: str, batch_id: int) -> None:
     """Merge one batch of app-label pairs (repeats counted) into the store as batch ``batch_id``."""
-    upsert_batch(pair_counts(pairs, "app_id", "label_id"), store, batch_id)
+    def add(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(new).groupBy("app_id", "label_id").agg(F.sum("n").cast("bigint").alias("n"))
+
+    merge_batch(pair_counts(pairs, "app_id", "label_id"), store, batch_id, add)
 
 
 def read_pair_counts(spark: SparkSession, store: str) -> DataFrame:
     """The stored table: ``(app_id, label_id, n)`` over every applied batch."""
-    return read_summed(spark, store, ["app_id", "label_id"], "n").select("app_id", "label_id", "n")
+    return read_state(spark, store).select("app_id", "label_id", "n")
 
 
 def run_pair_count_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
@@ -48,8 +52,8 @@ def run_pair_count_stream(spark: SparkSession, source: str, store: str, checkpoi
 def app_label_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge ``root``'s ``app_label_pairs`` into a fresh store and return the stored counts."""
     base = work_path(spark, "app_label_counts")
-    run_pair_count_stream(spark, root, os.path.join(base, "store"), os.path.join(base, "checkpoint"),
-                          glob="app_label_pairs.parquet")
+    folder, glob = stream_source(spark, root, "app_label_pairs")
+    run_pair_count_stream(spark, folder, os.path.join(base, "store"), os.path.join(base, "checkpoint"), glob=glob)
     return read_pair_counts(spark, os.path.join(base, "store"))
 
 

@@ -3,8 +3,7 @@
 The profile is a streaming aggregation on ``device_id`` without a watermark: late rows (times
 up to 30 hours before earlier deliveries) are never dropped, because no window closes. The state
 holds a few numbers per phone. Each micro-batch emits only the phones it changed (update mode);
-those rows are upserted into a versioned profile store keyed by batch id, and readers take each
-phone's newest version.
+those rows replace the phones' earlier ones in the stored profile.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from tessera.functions.scalars import parse_timestamp, planar_distance
 from tessera.plans import read_sql
 from tessera.session import work_path
 from tessera.sources.ingest import DEVICE_EVENTS_SCHEMA
-from tessera.streaming.store import read_latest, upsert_batch
+from tessera.sources.tables import nan_to_null, stream_source
+from tessera.streaming.store import merge_batch, read_state
 
 PROFILE_COLUMNS = [
     "device_id", "n_events", "first_time", "last_time",
@@ -33,7 +33,7 @@ def profile_aggregates(events: DataFrame) -> DataFrame:
 
     Works on a batch or a streaming DataFrame of raw event rows (text times).
     """
-    ev = events.select("device_id", parse_timestamp("timestamp").alias("t"), "longitude", "latitude",
+    ev = nan_to_null(events).select("device_id", parse_timestamp("timestamp").alias("t"), "longitude", "latitude",
                        planar_distance(F.col("longitude"), F.col("latitude")).alias("approx_dist"))
     aggs = [F.count(F.lit(1)).alias("n_events"), F.min("t").alias("first_time"), F.max("t").alias("last_time")]
     for c in ("longitude", "latitude", "approx_dist"):
@@ -41,6 +41,11 @@ def profile_aggregates(events: DataFrame) -> DataFrame:
     return ev.groupBy("device_id").agg(*aggs)
 
 
+def replace_changed(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The old profile with the changed phones' rows replaced and new phones added."""
+    return old.join(new.select("device_id"), "device_id", "left_anti").unionByName(new)
+
+
 def run_profile_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
                        files_per_batch: int = 1, glob: str = "*.parquet") -> None:
     """Consume every file now in ``source`` (oldest first), updating the profile store, then stop.
@@ -55,22 +60,22 @@ def run_profile_stream(spark: SparkSession, source: str, store: str, checkpoint:
     query = (profile_aggregates(stream).writeStream
              .outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda batch, batch_id: upsert_batch(batch, store, batch_id))
+             .foreachBatch(lambda batch, batch_id: merge_batch(batch, store, batch_id, replace_changed))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
 def read_profile(spark: SparkSession, store: str) -> DataFrame:
-    """The current profile: each phone's newest version in the store."""
-    return read_latest(spark, store, ["device_id"]).select(*PROFILE_COLUMNS)
+    """The current profile, one row per phone."""
+    return read_state(spark, store).select(*PROFILE_COLUMNS)
 
 
 def device_profile_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``root``'s ``device_events`` table into a fresh profile store and return the profile."""
     base = work_path(spark, "device_profile")
-    run_profile_stream(spark, root, os.path.join(base, "store"), os.path.join(base, "checkpoint"),
-                       glob="device_events.parquet")
+    folder, glob = stream_source(spark, root, "device_events")
+    run_profile_stream(spark, folder, os.path.join(base, "store"), os.path.join(base, "checkpoint"), glob=glob)
     return read_profile(spark, os.path.join(base, "store"))
 
 

@@ -1,49 +1,32 @@
-"""Batch-keyed stores that make merges idempotent on plain Parquet.
+"""Merged state on plain Parquet: a snapshot per micro-batch, each made from the one before it.
 
-A store is a folder partitioned by ``batch_id``. Writing a batch overwrites only its own
-partition (dynamic partition overwrite), so a retried batch replaces what an earlier attempt
-wrote instead of adding to it; the partition listing is the ledger of applied batches.
+A batch reads the last complete snapshot of an earlier batch and writes its own, so a retried batch
+replaces what an earlier attempt wrote instead of adding to it. Readers open the newest complete
+snapshot only, however many batches there were. Older snapshots may be removed by whoever runs the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-BATCH = "batch_id"
 
+def _snapshots(spark: SparkSession, store: str) -> list[int]:
+    """Batch ids whose snapshots were written completely, in order."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/batch-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(f.getPath().getParent().getName().removeprefix("batch-")) for f in found)
 
-def upsert_batch(batch: DataFrame, store: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as version ``batch_id`` of the rows they carry."""
-    (batch.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(store))
 
+def merge_batch(batch: DataFrame, store: str, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Store ``merge(state before this batch, batch)``; the first batch is the state itself."""
+    spark = batch.sparkSession
+    earlier = [b for b in _snapshots(spark, store) if b < batch_id]
+    state = merge(spark.read.parquet(f"{store}/batch-{earlier[-1]}"), batch) if earlier else batch
+    state.write.mode("overwrite").parquet(f"{store}/batch-{batch_id}")
 
-def applied_batches(spark: SparkSession, store: str) -> set[int]:
-    """Batch ids already present in the store."""
-    try:
-        return {r[0] for r in spark.read.parquet(store).select(BATCH).distinct().collect()}
-    except Exception as exc:  # an empty or absent store has no batches
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
-        raise
 
-
-def read_latest(spark: SparkSession, store: str, key: Sequence[str]) -> DataFrame:
-    """Each key's row from the newest batch that wrote it.
-
-    ``max_by`` over the batch id is a partial aggregate, so a key rewritten by many batches is
-    reduced map-side instead of being gathered into one window partition.
-    """
-    rows = spark.read.parquet(store)
-    values = [c for c in rows.columns if c not in (*key, BATCH)]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_row"))
-    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def read_summed(spark: SparkSession, store: str, key: Sequence[str], value: str) -> DataFrame:
-    """Per key, the sum of ``value`` over every applied batch (each batch counted once)."""
-    return spark.read.parquet(store).groupBy(*key).agg(F.sum(value).cast("bigint").alias(value))
+def read_state(spark: SparkSession, store: str) -> DataFrame:
+    """The state after the newest batch."""
+    return spark.read.parquet(f"{store}/batch-{_snapshots(spark, store)[-1]}")

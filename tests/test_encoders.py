@@ -19,10 +19,10 @@ def _train_test(spark):
 def test_joint_label_encode_with_missing(spark):
     df = _train_test(spark)
     vocab = joint_vocabulary(df, ["c"], fill_missing=True)
-    got = dict(apply_codes(df, vocab, ["c"], fill_missing=True).select("Id", "c").collect())
+    got = dict(apply_codes(df, vocab, ["c"], ["Id"], fill_missing=True).select("Id", "c").collect())
     assert got == {1: 1, 2: 2, 3: 0}
     grouped = joint_vocabulary(df, ["c"], fill_missing=True, group=["split"])
-    by_split = dict(apply_codes(df, grouped, ["c"], fill_missing=True, group=["split"]).select("Id", "c").collect())
+    by_split = dict(apply_codes(df, grouped, ["c"], ["Id"], fill_missing=True, group=["split"]).select("Id", "c").collect())
     assert by_split == {1: 0, 2: 1, 3: 0}  # train alone: "T2" sorts before "missing"
 
 
@@ -38,7 +38,7 @@ def test_target_encoding_unseen_and_missing(spark):
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0)], "Id long, Response int")
     table, prior = fit_target_encoding(train, labels, "Id", "Response", ["c"])
     rows = spark.createDataFrame([(5, "a"), (6, "b"), (7, "z"), (8, None)], "Id long, c string")
-    got = dict(apply_target_encoding(rows, table, prior, ["c"]).collect())
+    got = dict(apply_target_encoding(rows, table, prior, ["c"], ["Id"]).collect())
     assert got == {5: 0.5, 6: 1.0, 7: 0.5, 8: None}
 
 

@@ -44,7 +44,7 @@ def test_skew_aware_lookup_equals_plain_join(spark):
     fact = spark.createDataFrame([(i, 1 if i % 3 else (i % 50)) for i in range(3000)] + [(9999, None)],
                                  "event_id long, app_id long")
     dim = spark.createDataFrame([(a, a * 10) for a in range(0, 40)], "app_id long, v long")
-    got = skew_aware_lookup(fact, dim, "app_id", "left", hot_share=0.05, max_broadcast_bytes=1)
+    got = skew_aware_lookup(fact, dim, "app_id", "left", hot_share=0.05)
     want = fact.join(dim, "app_id", "left")
     assert sorted(got.select("event_id", "app_id", "v").collect()) == sorted(want.select("event_id", "app_id", "v").collect())
 
