@@ -133,14 +133,14 @@ def one_hot_encode(df: DataFrame, vocab: DataFrame, columns: Sequence[str]) -> D
 
 def fit_target_encoding(train: DataFrame, labels: DataFrame, key: str, label: str,
                         columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Mean train label per (column, level), and the overall train mean for unseen levels.
+    """Mean label per (column, level) and over all labelled ``train`` rows, the latter for unseen levels.
 
     Returns ``(table(column, level, value), one-row prior(value))``. Only train rows are used.
     """
     labelled = train.select(key, *columns).join(labels.select(key, label), key)
     long = _unpivot(labelled.select(key, label, *columns), [key, label], columns).where(F.col("level").isNotNull())
     table = long.groupBy("column", "level").agg(F.avg(F.col(label).cast("double")).alias("value"))
-    prior = labels.agg(F.avg(F.col(label).cast("double")).alias("value"))
+    prior = labels.join(train.select(key), key, "left_semi").agg(F.avg(F.col(label).cast("double")).alias("value"))
     return table, prior
 
 

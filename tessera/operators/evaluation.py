@@ -14,7 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import global_row_number
+from tessera.operators.ordering import global_row_number, running_total
+from tessera.session import cut_lineage
 
 HASH_MULTIPLIER = 2654435761  # Knuth's multiplicative hashing constant
 HASH_MODULUS = 2 ** 32
@@ -27,9 +28,9 @@ def split_hash(key: Column, seed: int = 0) -> Column:
 
 
 def class_order(df: DataFrame, key: str, label: str, seed: int = 0, out: str = "_rank") -> DataFrame:
-    """Add ``out``: 1-based position of each row within its class, in (hash, key) order."""
-    hashed = df.withColumn("_h", split_hash(F.col(key), seed))
-    return global_row_number(hashed, ["_h", key], out=out, partition_by=[label]).drop("_h")
+    """``key, label, _h, out``: each row's hash and 1-based position within its class, in (hash, key) order."""
+    hashed = df.select(key, label, split_hash(F.col(key), seed).alias("_h"))
+    return global_row_number(hashed, ["_h", key], out=out, partition_by=[label])
 
 
 def class_sizes(df: DataFrame, label: str) -> dict:
@@ -40,21 +41,28 @@ def class_sizes(df: DataFrame, label: str) -> dict:
 def stratified_split(df: DataFrame, key: str, label: str, fraction: float = 0.2, seed: int = 0) -> DataFrame:
     """Add ``is_validation``: per class, the first floor(fraction * n) rows in hash order.
 
-    The fraction is taken as the exact decimal it is written as, so floor(0.29 * 100) is 29.
+    The fraction is taken as the exact decimal it is written as, so floor(0.29 * 100) is 29. Only
+    keys and labels are sorted, to find each class's last validation row; wide rows stay where they are.
     """
     exact = Fraction(str(fraction))
     quota = {c: math.floor(exact * n) for c, n in class_sizes(df, label).items()}
-    ranked = class_order(df, key, label, seed)
-    limit = F.lit(None).cast("bigint")
+    last = F.lit(False)
     for c, q in quota.items():
-        limit = F.when(F.col(label).eqNullSafe(F.lit(c)), F.lit(q)).otherwise(limit)
-    return ranked.withColumn("is_validation", F.col("_rank") <= limit).drop("_rank")
+        last = last | (F.col(label).eqNullSafe(F.lit(c)) & (F.col("_rank") == q))
+    chosen = F.lit(False)
+    for r in class_order(df, key, label, seed).where(last).collect():
+        h, k = split_hash(F.col(key), seed), F.lit(r[key])
+        chosen = chosen | (F.col(label).eqNullSafe(F.lit(r[label])) & ((h < r["_h"]) | ((h == r["_h"]) & (F.col(key) <= k))))
+    return df.withColumn("is_validation", chosen)
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 2, seed: int = 0) -> DataFrame:
-    """Add ``fold``: within each class, the j-th row in hash order (0-based) goes to fold j mod k."""
+    """Add ``fold``: within each class, the j-th row in hash order (0-based) goes to fold j mod k.
+
+    ``key`` names each row. Only keys and labels are sorted; the folds are joined back.
+    """
     ranked = class_order(df, key, label, seed)
-    return ranked.withColumn("fold", F.pmod(F.col("_rank") - 1, F.lit(k)).cast("int")).drop("_rank")
+    return df.join(ranked.select(key, F.pmod(F.col("_rank") - 1, F.lit(k)).cast("int").alias("fold")), key)
 
 
 def mcc_from_counts(tp: float, tn: float, fp: float, fn: float) -> float:
@@ -77,7 +85,28 @@ def confusion(df: DataFrame, label: str, prediction: str) -> DataFrame:
         F.count_if((y == 0) & (p == 1)).cast("bigint").alias("fp"),
         F.count_if((y == 1) & (p == 0)).cast("bigint").alias("fn"),
     )
+    return counts.select("tp", "tn", "fp", "fn", _mcc().alias("mcc"))
+
+
+def _mcc() -> Column:
+    """Matthews correlation from the columns ``tp``, ``tn``, ``fp`` and ``fn``."""
     d = {c: F.col(c).cast("double") for c in ("tp", "tn", "fp", "fn")}
     den = F.sqrt((d["tp"] + d["fp"]) * (d["tp"] + d["fn"]) * (d["tn"] + d["fp"]) * (d["tn"] + d["fn"]))
-    mcc = F.when(den == 0, F.lit(0.0)).otherwise((d["tp"] * d["tn"] - d["fp"] * d["fn"]) / den)
-    return counts.select("tp", "tn", "fp", "fn", mcc.alias("mcc"))
+    return F.when(den == 0, F.lit(0.0)).otherwise((d["tp"] * d["tn"] - d["fp"] * d["fn"]) / den)
+
+
+def cutoff_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
+    """Per distinct score, taken as cut-off: the confusion counts of flagging every row at or above it.
+
+    ``cutoff, tp, fp, tn, fn, mcc, is_best``; the best row has the highest mcc, ties going to the
+    higher cut-off. Rows are counted per score first, so only distinct scores are sorted.
+    """
+    counts = scored.groupBy(F.col(score).alias("cutoff")).agg(
+        F.count_if(F.col(label) == 1).alias("_failed"), F.count_if(F.col(label) == 0).alias("_passed"))
+    falling = [F.col("cutoff").desc()]
+    flagged = running_total(running_total(counts, falling, "_failed", "tp"), falling, "_passed", "fp")
+    totals = scored.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
+    curve = cut_lineage(flagged.select("cutoff", "tp", "fp", (totals["n"] - F.col("fp")).alias("tn"),
+                                       (totals["p"] - F.col("tp")).alias("fn")).withColumn("mcc", _mcc()))
+    best = curve.agg(F.max(F.struct("mcc", "cutoff"))["cutoff"]).scalar()
+    return curve.withColumn("is_best", F.col("cutoff") == best)

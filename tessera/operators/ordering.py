@@ -11,7 +11,8 @@ rows in a total order the distributed way instead:
    count - and turn the counts into running offsets;
 4. broadcast the offsets back, so the big side is never shuffled again.
 
-Neighbour values (previous / next row) are then an equi-join on position +- 1.
+Neighbour values (previous / next row) come from windows inside the ranges; the first and last row of
+each range are broadcast to complete the rows at its ends.
 """
 
 from __future__ import annotations
@@ -82,11 +83,35 @@ def previous_value(
 
     Works on the narrow ``(key, value)`` projection and joins the result back on ``key``.
     """
-    narrow = global_row_number(df.select(key, value, *[c for c in _names(order_by) if c not in (key, value)]),
-                               order_by, out="_pos").select(key, value, "_pos")
-    shift = -1 if lead else 1
-    neighbour = narrow.select((F.col("_pos") + shift).alias("_pos"), F.col(value).alias(out))
-    return df.join(narrow.join(neighbour, "_pos", "left").select(key, out), key, "left")
+    narrow = df.select(key, value, *[c for c in _names(order_by) if c not in (key, value)])
+    found = with_neighbours(narrow, order_by, [value])
+    return df.join(found.select(key, F.col("next" if lead else "previous")[value].alias(out)), key, "left")
+
+
+def with_neighbours(df: DataFrame, order_by: Sequence[Column | str], values: Sequence[str],
+                    partition_by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    """Add ``previous`` and ``next``: the ``values`` of the rows before and after, as structs.
+
+    ``order_by`` must be a total order; ``partition_by`` keeps a few large groups apart. The struct is
+    NULL where there is no such row.
+    """
+    groups = list(partition_by)
+    packed = F.struct(*values)
+    inside = Window.partitionBy(*groups, "_part").orderBy(*_cols(order_by))
+    # Stored once, because the range bounds are sampled and the ends of the ranges are read again.
+    local = cut_lineage(
+        df.repartitionByRange(_partition_count(df, num_partitions), *_cols([*groups, *order_by]))
+        .withColumn("_part", F.spark_partition_id())
+        .select("*", F.lag(packed).over(inside).alias("previous"), F.lead(packed).over(inside).alias("next")))
+    # One row per group and range.
+    across = Window.partitionBy(*groups).orderBy("_part")
+    ends = local.where("previous IS NULL OR next IS NULL").groupBy(*groups, "_part").agg(
+        F.first(F.when(F.col("previous").isNull(), packed), ignorenulls=True).alias("_first"),
+        F.first(F.when(F.col("next").isNull(), packed), ignorenulls=True).alias("_last"))
+    ends = ends.select(*groups, "_part", F.lag("_last").over(across).alias("_before"),
+                       F.lead("_first").over(across).alias("_after"))
+    return local.join(F.broadcast(ends), [*groups, "_part"]).select(
+        *df.columns, F.coalesce("previous", "_before").alias("previous"), F.coalesce("next", "_after").alias("next"))
 
 
 def _names(cols: Sequence[Column | str]) -> list[str]:
@@ -151,9 +176,8 @@ def previous_row_diff(df: DataFrame, key: str, value: str, out: str) -> DataFram
 
     NULL for the first row and wherever either value is NULL (no skipping back to a present value).
     """
-    narrow = global_row_number(df.select(key, value), [key], out="_pos")
-    prev = narrow.select((F.col("_pos") + 1).alias("_pos"), F.col(value).alias("_prev"))
-    return narrow.join(prev, "_pos", "left").select(key, (F.col(value) - F.col("_prev")).alias(out))
+    found = with_neighbours(df.select(key, value), [key], [value])
+    return found.select(key, (F.col(value) - F.col("previous")[value]).alias(out))
 
 
 def running_total(df: DataFrame, order_by: Sequence[Column | str], value: str, out: str,
@@ -182,21 +206,16 @@ def neighbour_diffs_many(df: DataFrame, key: str, order_by: Sequence[str],
     """Previous- and next-row differences of several value columns under one shared ordering.
 
     ``values`` maps a value column to its ``(prev_out, next_out)`` names. Only the key, sort and
-    value columns are carried through the one sort; both neighbours come from the numbering by an
-    equi-join on position +- 1.
+    value columns are carried through the one sort.
     """
     cols = list(dict.fromkeys([key, *order_by, *values]))
     sort = [F.col(c).asc_nulls_last() for c in order_by if c != key] + [F.col(key)]
-    numbered = global_row_number(df.select(*cols), sort, out="_pos").select(
-        "_pos", key, *[F.col(v).cast("double").alias(f"_v{i}") for i, v in enumerate(values)])
-    vs = [f"_v{i}" for i in range(len(values))]
-    prev = numbered.select((F.col("_pos") + 1).alias("_pos"), *[F.col(v).alias(f"{v}_p") for v in vs])
-    nxt = numbered.select((F.col("_pos") - 1).alias("_pos"), *[F.col(v).alias(f"{v}_n") for v in vs])
-    joined = numbered.join(prev, "_pos", "left").join(nxt, "_pos", "left")
-    out = [key]
-    for v, (p_out, n_out) in zip(vs, values.values()):
-        out += [(F.col(v) - F.col(f"{v}_p")).alias(p_out), (F.col(v) - F.col(f"{v}_n")).alias(n_out)]
-    return joined.select(*out)
+    found = with_neighbours(df.select(*cols), sort, list(values))
+    out = [F.col(key)]
+    for v, (p_out, n_out) in values.items():
+        own = F.col(v).cast("double")
+        out += [(own - F.col("previous")[v]).alias(p_out), (own - F.col("next")[v]).alias(n_out)]
+    return found.select(*out)
 
 
 def first_rows(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:

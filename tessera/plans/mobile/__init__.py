@@ -121,9 +121,13 @@ def device_training_table(spark: SparkSession, root: str, wrap_days: bool = True
     ``_size`` (the phone's event count). Time-span columns keep only the seconds part of each
     difference unless ``wrap_days`` is False. Phones without events keep NULL features.
     """
-    labelled = read_table(spark, root, "device_groups", ["device_id", "group"])
+    return phone_features(spark, root, read_table(spark, root, "device_groups", ["device_id", "group"]), wrap_days)
+
+
+def phone_features(spark: SparkSession, root: str, phones: DataFrame, wrap_days: bool = True) -> DataFrame:
+    """``phones``, one row each, with the features of :func:`device_training_table`."""
     log = events(spark, root)
-    ev = log.join(labelled, "device_id", "left_semi")
+    ev = log.join(phones, "device_id", "left_semi")
     per_event = event_label_activity(spark, root, events=ev)
     ev_feat = ev.join(per_event, "event_id", "left")
     activity_cols = [c for c in per_event.columns if c != "event_id"]
@@ -131,9 +135,8 @@ def device_training_table(spark: SparkSession, root: str, wrap_days: bool = True
     span = group_time_span(ev.select("device_id", "timestamp"), "device_id", "timestamp", wrap_days,
                            start=log.select(F.min("timestamp")).scalar())
     geo = group_geo_profile(ev.select("device_id", "longitude", "latitude"), "device_id")
-    phones = device_phone_codes(spark, root)
-    out = labelled
-    for block in (phones, span, geo, profile):
+    out = phones
+    for block in (device_phone_codes(spark, root), span, geo, profile):
         out = out.join(block, "device_id", "left")
     return out
 

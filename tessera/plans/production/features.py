@@ -85,13 +85,6 @@ def important_features(spark: SparkSession, root: str, threshold: float | None =
             .select("feature", F.coalesce("in_tables", F.lit(False)).alias("in_tables")))
 
 
-def _packed(spark: SparkSession, root: str, family: str):
-    names = family_columns(spark, root, family)
-    codes, nan_code = codes_in_header_order(names)
-    pooled = read_family(spark, root, family)
-    return pooled, names, rowwise.code_array(codes), nan_code
-
-
 NUMERIC_STATS = {"mean": "num_mean", "sum": "num_sum", "max": "num_max", "min": "num_min",
                  "ratio": "num_max_min_ratio", "nan": "num_nan_col_count", "reg": "num_reg_col_count",
                  "idxmax": "num_idxmax", "idxmin": "num_idxmin"}
@@ -113,26 +106,37 @@ def row_numeric_summary(spark: SparkSession, root: str) -> DataFrame:
     return with_numeric_summary(read_family(spark, root, "numeric"), names, [ID, SPLIT])
 
 
+DATE_STATS = {"sum": "time_sum", "mean": "time_mean", "nan": "dat_nan_count", "max": "max_time", "min": "min_time",
+              "diff": "dat_max_min_diff", "ratio": "dat_max_min_ratio", "idxmax": "dat_idxmax", "idxmin": "dat_idxmin"}
+
+
+def with_date_summary(rows: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` columns of ``rows`` plus start time and date row summary, in one projection chain."""
+    codes, nan_code = codes_in_header_order(names)
+    packed = rows.select(*keep, F.col(START_TIME).alias("start_time"), rowwise.pack(names).alias("_v"))
+    with_p = packed.select("*", rowwise.present(F.col("_v")).alias("_p"))
+    return with_p.select(*keep, "start_time", *rowwise.summary(F.col("_v"), F.col("_p"), rowwise.code_array(codes),
+                                                               nan_code, DATE_STATS))
+
+
 def row_date_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per part of both splits: start time, sum, mean, missing count, extremes, span, min/max ratio
     and the codes of the first columns holding the latest and earliest time."""
-    pooled, names, codes, nan_code = _packed(spark, root, "date")
-    packed = pooled.select(ID, SPLIT, F.col(START_TIME).alias("start_time"), rowwise.pack(names).alias("_v"))
-    with_p = packed.select(ID, SPLIT, "start_time", "_v", rowwise.present(F.col("_v")).alias("_p"))
-    stats = {"sum": "time_sum", "mean": "time_mean", "nan": "dat_nan_count", "max": "max_time",
-             "min": "min_time", "diff": "dat_max_min_diff", "ratio": "dat_max_min_ratio",
-             "idxmax": "dat_idxmax", "idxmin": "dat_idxmin"}
-    return with_p.select(ID, SPLIT, "start_time",
-                         *rowwise.summary(F.col("_v"), F.col("_p"), codes, nan_code, stats))
+    return with_date_summary(read_family(spark, root, "date"), family_columns(spark, root, "date"), [ID, SPLIT])
+
+
+def with_time_change(rows: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` columns of ``rows`` plus the first and last date cells that differ from the start time."""
+    codes, nan_code = codes_in_header_order(names)
+    packed = rows.select(*keep, F.col(names[0]).alias("_s"), rowwise.pack(names).alias("_v"))
+    changed = packed.select(*keep, "_s", rowwise.changed_cells(F.col("_v"), F.col("_s")).alias("_ch"))
+    return changed.select(*keep, *rowwise.time_change(F.col("_ch"), F.col("_s"), rowwise.code_array(codes), nan_code))
 
 
 def row_time_change(spark: SparkSession, root: str) -> DataFrame:
     """Per part of both splits: first and last date cells that differ from its start time (the
     first date column), their column codes, gap and ratio, over the raw date row."""
-    pooled, names, codes, nan_code = _packed(spark, root, "date")
-    packed = pooled.select(ID, SPLIT, F.col(names[0]).alias("_s"), rowwise.pack(names).alias("_v"))
-    changed = packed.select(ID, SPLIT, "_s", rowwise.changed_cells(F.col("_v"), F.col("_s")).alias("_ch"))
-    return changed.select(ID, SPLIT, *rowwise.time_change(F.col("_ch"), F.col("_s"), codes, nan_code))
+    return with_time_change(read_family(spark, root, "date"), family_columns(spark, root, "date"), [ID, SPLIT])
 
 
 def target_encoded(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
@@ -148,6 +152,12 @@ def target_encoded(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]
     return apply_target_encoding(pooled, table, prior, names, [ID, SPLIT]), names
 
 
+def target_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Every categorical cell of both splits as the failure rate of the train parts that hold its value."""
+    encoded, names = target_encoded(spark, root)
+    return encoded.select(ID, SPLIT, *names)
+
+
 def row_categorical_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per part of both splits: missing and present counts, sum, mean, min and max of its
     target-encoded categorical cells."""

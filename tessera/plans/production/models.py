@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import models as ml
-from tessera.operators.evaluation import stratified_folds, stratified_split
+from tessera.operators.evaluation import cutoff_curve, stratified_folds, stratified_split
 from tessera.plans.production.features import numeric_feature_table
-from tessera.session import work_path
+from tessera.session import stored, work_path
 from tessera.sources.tables import ID, LABEL, SPLIT
 
 # Parameter grids of the tuning jobs (trees or rounds x depth).
@@ -44,10 +44,12 @@ def feature_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
     return train, test, features
 
 
-def save_model(spark: SparkSession, model: PipelineModel, spec: ml.ModelSpec, folder: str) -> None:
-    """Save a fitted model and its specification (one JSON line beside it)."""
+def save_model(spark: SparkSession, model: PipelineModel, spec: ml.ModelSpec, folder: str,
+               cutoff: float = 0.5) -> None:
+    """Save a fitted model, its specification and the score from which it flags a part (one JSON line beside it)."""
     model.write().overwrite().save(os.path.join(folder, "model"))
-    spec_row = {"model_type": spec.model_type, "params": spec.params, "positive_weight": spec.positive_weight}
+    spec_row = {"model_type": spec.model_type, "params": spec.params, "positive_weight": spec.positive_weight,
+                "cutoff": cutoff}
     (spark.createDataFrame([(json.dumps(spec_row),)], "spec string").coalesce(1)
      .write.mode("overwrite").text(os.path.join(folder, "spec")))
 
@@ -102,6 +104,24 @@ def _holdout(spark: SparkSession, root: str, spec: ml.ModelSpec, fraction: float
                                  "n_fit bigint, n_validation bigint, mcc double, auc double")
 
 
+def failure_cutoff(spark: SparkSession, root: str, spec: ml.ModelSpec | None = None) -> DataFrame:
+    """The Matthews correlation at every cut-off of a forest's scores on a held-out stratified fifth.
+
+    The model is saved with its best cut-off, and every test part's score and flag at it are written.
+    """
+    spec = spec or ml.random_forest()
+    train, test, features = feature_rows(spark, root)
+    split = stratified_split(train, ID, LABEL, 0.2, seed=0)
+    model = ml.fit_model(split.where("NOT is_validation").drop("is_validation"), features, spec, LABEL)
+    curve = cutoff_curve(stored(ml.score(model, split.where("is_validation"), [ID, LABEL]), "held_out"), LABEL, "score")
+    best = curve.where("is_best").first()
+    cutoff = best["cutoff"] if best else 0.5
+    base = work_path(spark, "failure_cutoff")
+    save_model(spark, model, spec, os.path.join(base, "model"), cutoff)
+    ml.score(model, test, [ID], cutoff).write.parquet(os.path.join(base, "flags"))
+    return curve
+
+
 def extra_trees_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Validation MCC and AUC of extra trees fitted on a stratified 80% of train parts."""
     return _holdout(spark, root, ml.extra_trees(), 0.2, "extra_trees_holdout")

@@ -1,8 +1,7 @@
 """Production workload: ordering features over train and test parts pooled in ``Id`` order.
 
 Every ordering here is global (no partition key). None of them uses an unpartitioned window:
-positions come from the range-partitioned numbering in :mod:`tessera.operators.ordering`, and
-neighbours are an equi-join on position +- 1.
+positions and neighbours come from the range-partitioned sorts in :mod:`tessera.operators.ordering`.
 """
 
 from __future__ import annotations

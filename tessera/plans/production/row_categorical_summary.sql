@@ -5,7 +5,7 @@ WITH tr AS (
 ), enc AS (
   SELECT column_name, lvl, avg(Response) AS val FROM long GROUP BY column_name, lvl
 ), prior AS (
-  SELECT avg(Response) AS p FROM numeric_train
+  SELECT avg(Response) AS p FROM tr
 ), pooled AS (
   SELECT 'train' AS split, * FROM categorical_train
   UNION ALL BY NAME

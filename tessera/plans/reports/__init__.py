@@ -3,12 +3,14 @@ time ranges that other jobs anchor to."""
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import parse_timestamp
 from tessera.plans import read_sql
-from tessera.sources.tables import START_TIME, read_table
+from tessera.sources.tables import FAMILIES, START_TIME, read_table
 
 # (table, column) pairs checked after each join of the two workloads.
 KEY_COLUMNS = (
@@ -35,6 +37,16 @@ SKETCH_COLUMNS = (
 )
 
 
+# Tables joined on a shared key column, and which of them are looked up in which.
+LOOKUPS = (
+    ("app_id", (("app_activity", "app_label_pairs"),)),
+    ("event_id", (("app_activity", "device_events"), ("device_events", "app_activity"))),
+    ("device_id", (("device_events", "phone_models"), ("device_groups", "phone_models"),
+                   ("device_groups", "device_events"))),
+    *(("Id", tuple(permutations([f"{family}_{split}" for family in FAMILIES], 2))) for split in ("train", "test")),
+)
+
+
 def _by_table(pairs):
     tables: dict[str, list[str]] = {}
     for t, c in pairs:
@@ -65,6 +77,28 @@ def distinct_key_counts(spark: SparkSession, root: str, pairs=KEY_COLUMNS) -> Da
     return out.withColumn("n_repeated", (F.col("n_rows") - F.col("n_distinct")).cast("bigint"))
 
 
+def unmatched_keys(spark: SparkSession, root: str, lookups=LOOKUPS) -> DataFrame:
+    """The ids of each table that a table it is joined to lacks, and how many rows an inner join would lose.
+
+    All tables that share a key are counted by id in one aggregation, whatever the number of pairs.
+    """
+    out = None
+    for column, pairs in lookups:
+        tables = list(dict.fromkeys(t for pair in pairs for t in pair))
+        ids = None
+        for t in tables:
+            rows = read_table(spark, root, t, [column]).select(F.col(column).alias("id"), F.lit(t).alias("_table"))
+            ids = rows if ids is None else ids.union(rows)
+        counts = ids.groupBy("id").agg(*[F.count_if(F.col("_table") == t).alias(t) for t in tables])
+        lost = F.array_compact(F.array(*[
+            F.when((F.col(a) > 0) & ((F.col(b) == 0) | F.col("id").isNull()), F.struct(
+                F.lit(a).alias("from_table"), F.lit(b).alias("to_table"), F.lit(column).alias("column_name"),
+                F.col("id"), F.col(a).alias("n_rows"))) for a, b in pairs]))
+        found = counts.select(F.inline(lost))
+        out = found if out is None else out.union(found)
+    return out
+
+
 def approx_distinct_counts(spark: SparkSession, root: str, pairs=SKETCH_COLUMNS, rsd: float = 0.01) -> DataFrame:
     """Per id column: exact row count and a HyperLogLog++ estimate of distinct non-NULL values.
 
@@ -98,3 +132,6 @@ def global_extrema(spark: SparkSession, root: str) -> DataFrame:
 
 DISTINCT_KEY_COUNTS_SQL = read_sql(__file__, "distinct_key_counts")
 GLOBAL_EXTREMA_SQL = read_sql(__file__, "global_extrema")
+UNMATCHED_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS from_table, '{b}' AS to_table, '{c}' AS column_name, {c} AS id, count(*) AS n_rows "
+    f"FROM {a} ANTI JOIN {b} USING ({c}) GROUP BY {c}" for c, pairs in LOOKUPS for a, b in pairs)

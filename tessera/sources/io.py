@@ -2,6 +2,7 @@
 
 Readers turn float NaN into NULL at once, so NULL is the only missing value downstream. A typed
 read takes an explicit schema and skips inference (one pass over the files instead of two).
+Text survives the exchange unchanged: a missing value is an empty cell, an empty text a quoted one.
 """
 
 from __future__ import annotations
@@ -14,9 +15,15 @@ from pyspark.sql import types as T
 from tessera.sources.tables import nan_to_null
 
 
+# Quotes inside text are doubled, and spaces around it belong to it.
+DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# An unquoted empty cell is read as this mark, which tells it from a quoted one.
+READING = {**DIALECT, "nullValue": "\u0001missing\u0001", "multiLine": True}
+
+
 def scan_csv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """CSV with a header and inferred types; ``columns`` prunes to the named columns."""
-    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    df = spark.read.options(**READING, inferSchema=True).csv(path)
     if columns is not None:
         df = df.select(*columns)
     return nan_to_null(df)
@@ -24,8 +31,11 @@ def scan_csv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[s
 
 def scan_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
                    columns: Sequence[str] | None = None) -> DataFrame:
-    """CSV read with a declared schema (text columns stay text, however they look)."""
-    df = spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(path)
+    """CSV read with a declared schema (text columns stay text, however they look).
+
+    A cell that does not fit its declared type stops the read.
+    """
+    df = spark.read.options(**READING, enforceSchema=False, mode="FAILFAST").schema(schema).csv(path)
     if columns is not None:
         df = df.select(*columns)
     return nan_to_null(df)
@@ -49,12 +59,12 @@ def header_schema(spark: SparkSession, path: str, text_columns: Sequence[str] =
 def scan_csv_directory(spark: SparkSession, folder: str, schema: T.StructType | None = None,
                        glob: str = "*.csv*") -> DataFrame:
     """Every CSV file of a folder matching ``glob`` as one table."""
-    reader = spark.read.option("header", True).option("pathGlobFilter", glob)
+    reader = spark.read.options(**READING, pathGlobFilter=glob)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return nan_to_null(reader.csv(folder))
 
 
 def sink_csv(df: DataFrame, path: str, keep_key: bool = True, key: str = "Id") -> None:
-    """Write a table as CSV with a header, with or without its key column."""
+    """Write a table as CSV with a header, with or without its key column, to a new folder."""
     out = df if keep_key or key not in df.columns else df.drop(key)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.options(**DIALECT).csv(path)
