@@ -3,14 +3,16 @@
 Texts are parsed in the manner of relative Lempel-Ziv compression. The reference is the whole corpus,
 indexed in blocks by anchor: every stretch of consecutive windows whose rarest-looking word run (the
 minimizer) is the same goes to the block of that run, together with all other stretches that could
-match it. A block tells for each window whether it also starts earlier. Back in its document, the
-matched windows are read greedily into the longest factors; because every window is looked up, also
-those that reach over the end of one factor into the next are checked.
+match it. Runs so common that their block would outgrow a task are counted beforehand, and windows
+around them have a block for each wording. A block tells for each window whether it also starts
+earlier. Back in its document, the matched windows are read greedily into the longest factors; because
+every window is looked up, also those that reach over the end of one factor into the next are checked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ MAX_STRETCH = 32
 KEY_BYTES = 6
 SEEN_WINDOWS = 1 << 18
 NO_ID = -(1 << 63)
+#: Stretches from which a run's block is split. So many take about a quarter of a gigabyte to match.
+FREQUENT = 1 << 18
 
 
 def _minimizers(hashes: np.ndarray, window: int, anchor: int) -> np.ndarray:
@@ -50,20 +54,64 @@ def _repeats(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.
     return late, order[heads], sizes
 
 
-def _stretches(batch: pa.RecordBatch, window: int, anchor: int, seen: tuple) -> tuple[pa.RecordBatch | None, tuple]:
-    """The stretches of one piece of texts, and the repeated windows to remember for the next piece.
+class _Windows(NamedTuple):
+    """``text`` numbers each word's text; the rest holds a window's first word, minimizer and whether a stretch starts."""
 
-    A window already met in this task needs no look-up elsewhere, so a passage that very many texts
-    share reaches its block about once a task rather than once a text.
-    """
-    parts = W.split_words(batch.column("text"))
+    parts: W.Words
+    hashes: np.ndarray
+    text: np.ndarray
+    whole: np.ndarray
+    lowest: np.ndarray
+    new: np.ndarray
+
+
+def _windows(texts: pa.Array, window: int, anchor: int) -> _Windows | None:
+    """All windows that lie within one text; None if there are none."""
+    parts = W.split_words(texts)
     hashes = W.hash_words(parts)
-    if len(hashes) < window:
-        return None, seen
     text = parts.text_of
-    whole = np.flatnonzero(text[:len(text) - window + 1] == text[window - 1:])
+    whole = np.flatnonzero(text[:max(0, len(text) - window + 1)] == text[window - 1:])
     if not len(whole):
+        return None
+    lowest = _minimizers(hashes, window, anchor)[whole]
+    new = np.ones(len(whole), bool)
+    new[1:] = (lowest[1:] != lowest[:-1]) | (whole[1:] != whole[:-1] + 1) | (text[whole[1:]] != text[whole[:-1]])
+    return _Windows(parts, hashes, text, whole, lowest, new)
+
+
+def frequent_anchors(texts: DataFrame, window: int, anchor: int, limit: int,
+                     piece_bytes: int = W.PIECE_BYTES) -> np.ndarray:
+    """The minimizers of at least ``limit`` stretches in the column ``text``, in order.
+
+    There are at most as many as all stretches divided by ``limit``. Tasks report only runs that they met
+    twice or more: one met about once a task still fits its block.
+    """
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.empty(0, np.uint64)]
+        for batch in batches:
+            for piece in W.pieces(batch, "text", piece_bytes):
+                if (w := _windows(piece.column("text"), window, anchor)) is not None:
+                    found.append(w.lowest[w.new])
+        runs, n = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(runs[n > 1].view(np.int64)), pa.array(n[n > 1])], ["anchor", "n"])
+
+    common = texts.select("text").mapInArrow(counts, "anchor long, n long").groupBy("anchor").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= limit)
+    return np.sort(np.array([r["anchor"] for r in common.select("anchor").collect()], np.int64).view(np.uint64))
+
+
+def _stretches(batch: pa.RecordBatch, window: int, anchor: int, frequent: np.ndarray,
+               seen: tuple) -> tuple[pa.RecordBatch | None, tuple]:
+    """The stretches of one piece of texts, and the repeated windows to remember for the next piece.
+
+    A window already met in this task needs no look-up elsewhere, so a passage that very many texts
+    share reaches its block about once a task rather than once a text. Other windows with a ``frequent``
+    minimizer are stretches of their own and anchored by all their words.
+    """
+    found = _windows(batch.column("text"), window, anchor)
+    if found is None:
         return None, seen
+    parts, hashes, text, whole, lowest, new = found
     keys = W.hash_runs(hashes, window)[whole]
     ids = batch.column("doc_id").to_numpy()[text[whole]]
     places = whole - parts.first[text[whole]]
@@ -76,9 +124,10 @@ def _stretches(batch: pa.RecordBatch, window: int, anchor: int, seen: tuple) ->
     keep = heads[sizes > 1][np.argsort(-sizes[sizes > 1], kind="stable")[:SEEN_WINDOWS]]
     seen = all_keys[keep], all_ids[keep], all_places[keep]
 
-    lowest = _minimizers(hashes, window, anchor)[whole]
-    new = np.ones(len(whole), bool)
-    new[1:] = (lowest[1:] != lowest[:-1]) | (whole[1:] != whole[:-1] + 1) | (text[whole[1:]] != text[whole[:-1]])
+    alone = np.isin(lowest, frequent) & ~late
+    lowest = np.where(alone, keys, lowest)
+    new |= alone
+    new[1:] |= alone[:-1]
     heads = np.flatnonzero(new)
     lengths = np.diff(np.append(heads, len(whole)))
     since = np.arange(len(whole)) - np.repeat(heads, lengths)
@@ -166,7 +215,7 @@ def _cut(text: str | None, marks: list[dict] | None, window: int) -> tuple[int,
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text",
-                           piece_bytes: int = W.PIECE_BYTES) -> DataFrame:
+                           piece_bytes: int = W.PIECE_BYTES, frequent: int = FREQUENT) -> DataFrame:
     """One row per input row: ``doc_id, n_words, n_removed, text, spans``.
 
     Every word is removed that lies in a run of ``window`` consecutive words which also starts earlier:
@@ -176,16 +225,18 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, doc_id: str =
     blocks of equal anchors. Null ids rank lowest. Null texts have no words. Rows that share an id
     count as versions of one document: what repeats at the same place in them is not removed, and what
     is removed from one is removed at that place from all. Other columns are ignored. ``piece_bytes`` is how much
-    text a task handles at a time.
+    text a task handles at a time, ``frequent`` from how many stretches on a block is split.
     """
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"),
                        F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(NO_ID)).alias("doc_id"))
 
+    common = frequent_anchors(rows, window, min(ANCHOR, window), frequent, piece_bytes)
+
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             for piece in W.pieces(batch, "text", piece_bytes):
-                found, seen = _stretches(piece, window, min(ANCHOR, window), seen)
+                found, seen = _stretches(piece, window, min(ANCHOR, window), common, seen)
                 if found is not None:
                     yield found
 

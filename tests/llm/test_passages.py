@@ -20,8 +20,8 @@ def plain(rows, window=20):
     return out
 
 
-@pytest.mark.parametrize("piece", [1 << 22, 500])
-def test_equals_definition(spark, piece):
+@pytest.mark.parametrize("piece, frequent", [(1 << 22, 1 << 18), (500, 1 << 18), (1 << 22, 4), (500, 4)])
+def test_equals_definition(spark, piece, frequent):
     draw = random.Random(1)
     word = lambda: draw.choice(["a", "b", "é", "the", "x1"]) * draw.randint(1, 4)
     shared = [[word() for _ in range(n)] for n in (19, 20, 21, 60, 200)]
@@ -35,10 +35,21 @@ def test_equals_definition(spark, piece):
         rows.append((i, draw.choice([" ", "\n", " x "]).join(w)))
     draw.shuffle(rows)
     df = spark.createDataFrame([(t, i, 0) for i, t in rows], "text string, doc_id long, anchor int").repartition(5)
-    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in passages.drop_repeated_passages(df, piece_bytes=piece).collect()}
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in passages.drop_repeated_passages(
+        df, piece_bytes=piece, frequent=frequent).collect()}
     assert got == plain(rows)
 
 
+def test_a_common_phrase_is_found_frequent(spark):
+    """Texts that share only five words: their stretches would all meet in one block."""
+    phrase = "all rights reserved by us"
+    texts = [" ".join([*(f"a{i}x{j}" for j in range(30)), phrase, *(f"b{i}x{j}" for j in range(30))]) for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    runs = passages.frequent_anchors(df, 5, 5, 150)
+    assert len(runs) == 1
+    assert passages.drop_repeated_passages(df, frequent=50).where("n_removed > 0").count() == 0
+
+
 def test_documents(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     got = passages.drop_repeated_passages(spark.read.parquet(f"{sf001}/documents.parquet")).collect()
