@@ -47,11 +47,11 @@ def feature_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
 def save_model(spark: SparkSession, model: PipelineModel, spec: ml.ModelSpec, folder: str,
                cutoff: float = 0.5) -> None:
     """Save a fitted model, its specification and the score from which it flags a part (one JSON line beside it)."""
-    model.write().overwrite().save(os.path.join(folder, "model"))
+    model.write().save(os.path.join(folder, "model"))
     spec_row = {"model_type": spec.model_type, "params": spec.params, "positive_weight": spec.positive_weight,
                 "cutoff": cutoff}
     (spark.createDataFrame([(json.dumps(spec_row),)], "spec string").coalesce(1)
-     .write.mode("overwrite").text(os.path.join(folder, "spec")))
+     .write.text(os.path.join(folder, "spec")))
 
 
 def load_model(folder: str) -> PipelineModel:
@@ -63,7 +63,7 @@ def _fit_and_score_test(spark: SparkSession, root: str, spec: ml.ModelSpec, name
     model = ml.fit_model(train, features, spec, LABEL)
     base = work_path(spark, name)
     save_model(spark, model, spec, os.path.join(base, "model"))
-    ml.score(model, test, [ID]).write.mode("overwrite").parquet(os.path.join(base, "scores"))
+    ml.score(model, test, [ID]).write.parquet(os.path.join(base, "scores"))
     return spark.read.parquet(os.path.join(base, "scores"))
 
 
@@ -147,7 +147,7 @@ def _ranked(spark: SparkSession, rows: list[tuple], schema: str, name: str) -> D
     rank = {i: r + 1 for r, i in enumerate(order)}
     df = spark.createDataFrame([(*row, rank[i]) for i, row in enumerate(rows)], schema + ", rank int")
     out = os.path.join(work_path(spark, name), "results")
-    df.coalesce(1).write.mode("overwrite").parquet(out)
+    df.coalesce(1).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -201,7 +201,7 @@ def sampled_boosting_search(spark: SparkSession, root: str, settings: Sequence[t
     rows = [(i + 1, e, n, r["mean_auc"], r["mean_mcc"]) for i, ((e, n), r) in enumerate(zip(settings, res))]
     out = os.path.join(work_path(spark, "sampled_search"), "trials")
     spark.createDataFrame(rows, "trial int, eta double, n_rounds int, mean_auc double, mean_mcc double") \
-        .coalesce(1).write.mode("overwrite").parquet(out)
+        .coalesce(1).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -255,7 +255,7 @@ def model_ensemble_scores(spark: SparkSession, root: str, specs: Sequence[ml.Mod
     train_model_list(spark, split.where(~F.col("is_validation")).drop("is_validation"), features, specs, folder)
     validation = split.where(F.col("is_validation")).drop("is_validation")
     out = os.path.join(base, "predictions")
-    predict_model_list(validation, folder, len(specs), [ID, LABEL]).write.mode("overwrite").parquet(out)
+    predict_model_list(validation, folder, len(specs), [ID, LABEL]).write.parquet(out)
     split.unpersist()
     return spark.read.parquet(out)
 
@@ -272,7 +272,7 @@ def score_saved_models(spark: SparkSession, test: DataFrame, folder: str, n_mode
     """Load a saved model list (no refitting) and write one prediction table for ``test`` to ``out``."""
     scored = predict_model_list(test, folder, n_models, [ID]).withColumn(
         "prediction", (F.col("mean_score") >= 0.5).cast("int"))
-    scored.write.mode("overwrite").parquet(out)
+    scored.write.parquet(out)
     return spark.read.parquet(out)
 
 

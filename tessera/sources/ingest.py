@@ -72,8 +72,8 @@ def app_activity_rules() -> list[tuple[Column, str]]:
 
 
 def _write_both(valid: DataFrame, bad: DataFrame, out: str, valid_writer) -> None:
-    valid_writer(valid.write.mode("overwrite"), os.path.join(out, "table"))
-    bad.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    valid_writer(valid.write, os.path.join(out, "table"))
+    bad.write.parquet(os.path.join(out, "quarantine"))
 
 
 def ingest_device_events(spark: SparkSession, source: str, out: str) -> tuple[DataFrame, DataFrame]:

@@ -28,7 +28,7 @@ def bucket_families(spark: SparkSession, root: str, database: str, location: str
     names = []
     for fam in FAMILIES:
         name = f"{database}.{fam}"
-        (read_family(spark, root, fam).write.mode("overwrite")
+        (read_family(spark, root, fam).write
          .option("path", os.path.join(location, fam))
          .bucketBy(n, ID).sortBy(ID).saveAsTable(name))
         names.append(name)
