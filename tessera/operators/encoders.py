@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import global_row_number, rank_codes
@@ -72,9 +72,9 @@ def joint_vocabulary(df: DataFrame, columns: Sequence[str], fill_missing: bool =
     if fill_missing:
         long = long.withColumn("level", F.coalesce("level", F.lit(MISSING_LEVEL)))
     distinct = long.where(F.col("level").isNotNull()).distinct()
-    w = Window.partitionBy(*group, "column").orderBy("level")
-    # One window partition per (group, column): its size is that column's vocabulary, not the data.
-    return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    keyed = distinct.withColumn("_of", _group_key(group, F.col("column")))
+    numbered = global_row_number(keyed, ["level"], out="_place", partition_by=["_of"])
+    return numbered.select(*distinct.columns, (F.col("_place") - 1).cast("int").alias("code"))
 
 
 _SEP = "\u0000"

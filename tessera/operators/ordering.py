@@ -47,8 +47,8 @@ def global_row_number(
     """Add ``out``: 1-based consecutive row numbers in ``order_by`` order.
 
     ``order_by`` must be a total order (end it with a unique key). ``partition_by`` restarts the
-    numbering per group; it is meant for a few large groups such as the train/test split. Many
-    small groups are better served by ``Window.partitionBy``.
+    numbering per group, whatever its size. Groups must not be NULL. The offsets that are broadcast
+    have a row per group and range, so there may be thousands of groups but not millions.
     """
     n = _partition_count(df, num_partitions)
     groups = list(partition_by)
