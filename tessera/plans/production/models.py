@@ -15,7 +15,6 @@ import random
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -237,8 +236,8 @@ def predict_model_list(df: DataFrame, folder: str, n_models: int, keep: Sequence
     """Score ``df`` with every saved model of ``folder``: ``score_<i>`` per model and their mean."""
     out = df.select(*keep, *[c for c in df.columns if c not in keep])
     for i in range(n_models):
-        scored = load_model(os.path.join(folder, str(i))).transform(out)
-        out = scored.select(*out.columns, vector_to_array(F.col("probability"))[1].alias(f"score_{i}"))
+        model = load_model(os.path.join(folder, str(i)))
+        out = model.transform(out).select(*out.columns, ml.failure_probability(model).alias(f"score_{i}"))
     scores = [F.col(f"score_{i}") for i in range(n_models)]
     mean = scores[0]
     for s in scores[1:]:

@@ -1,6 +1,8 @@
 import os
+import re
 import tempfile
 
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tessera.operators import models as ml
@@ -51,6 +53,32 @@ def test_planted_signal_is_learned(spark):
     assert row.auc >= 0.55
 
 
+def _thresholds(model):
+    """The thresholds at which each forest of a fitted model splits its first feature."""
+    return [{float(x) for x in re.findall(r"feature 0 <= (\S+?)\)", s.toDebugString)}
+            for s in model.stages if hasattr(s, "toDebugString")]
+
+
+def test_extra_trees_split_at_random_thresholds(spark):
+    rows = spark.range(400).selectExpr("id AS Id", "id * id % 9973 / 10D AS x", "nullif(id % 7, 3) AS y",
+                                       "CAST(id * id % 9973 > 4000 AS INT) AS Response")
+    first = ml.fit_model(rows, ["x", "y"], ml.extra_trees(75, 3), "Response")
+    groups = _thresholds(first)
+    assert len(groups) == 3 and all(0 < len(g) <= ml.POINTS for g in groups)
+    assert not groups[0] & groups[1] and not groups[1] & groups[2]
+    assert _thresholds(ml.fit_model(rows, ["x", "y"], ml.extra_trees(75, 3), "Response")) == groups
+    assert _thresholds(ml.fit_model(rows, ["x", "y"], ml.extra_trees(75, 3, seed=1), "Response")) != groups
+    assert ml.evaluate(ml.score(first, rows, ["Id", "Response"]), "Response")["auc"] > 0.9
+    assert abs(sum(v for _, v in ml.importances(first, ["x", "y"])) - 1) < 1e-9
+
+
+def test_values_are_rounded_to_the_nearest_point(spark):
+    points = [[-2.0, 0.0, 1.0, 4.0, 9.0], [-5.0, 1.0, 2.0, 3.0, 4.0]]
+    rows = spark.createDataFrame([(Vectors.dense(x, y),) for x, y in [(-2, -5), (0.5, 1.6), (0.51, 9), (6.6, -1)]], ["v"])
+    got = [tuple(r[0]) for r in rows.select(ml.round_to_points(F.col("v"), points)).collect()]
+    assert got == [(-2, -5), (0, 2), (1, 4), (9, 1)]
+
+
 def test_importances_cover_every_feature(spark, sf001):
     train, _, features = pm.feature_rows(spark, sf001)
     model = ml.fit_model(train, features, ml.random_forest(20, 3), "Response")
