@@ -38,18 +38,17 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     hashed = stored(joined.select("doc_id", shared.alias("shared"),
                                   F.when(shared | F.lit(digests), F.sha2("text", 256)).alias("text_sha256")),
                     "dedup-digests")
+    alone = hashed.where("NOT shared").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
+        "text_sha256")
     # Copies of one row are counted here, so that a hot text reaches the join as few rows as possible.
-    counted = hashed.groupBy("text_sha256", "doc_id", "shared").agg(F.count("*").alias("copies"))
+    counted = hashed.where("shared").groupBy("text_sha256", "doc_id").agg(F.count("*").alias("copies"))
     groups = stored(hashed.where("shared").groupBy("text_sha256")
-                    .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-                    .where("group_size > 1"), "dedup-groups")
-    placed = counted.join(groups, "text_sha256", "left").withColumn(
+                    .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "dedup-groups")
+    placed = counted.join(groups, "text_sha256").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    alone = F.col("group_size").isNull()
-    return placed.select(
-        "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        (alone | (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1))).alias("kept"), "text_sha256")
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
+    return alone.union(placed.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
