@@ -33,10 +33,12 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                         "dedup-starts")
     survivors = second.join(same_start, ["bytes", "start"], "left_semi").select(F.col("doc_id").alias("id")).distinct()
 
+    if digests:  # Every text is hashed where it lies, so that only its digest travels.
+        rows = rows.select("doc_id", F.sha2("text", 256).alias("text_sha256"))
     joined = rows.join(survivors.withColumn("shared", F.lit(True)), F.col("doc_id").eqNullSafe(F.col("id")), "left")
     shared = F.coalesce("shared", F.lit(False))
     hashed = stored(joined.select("doc_id", shared.alias("shared"),
-                                  F.when(shared | F.lit(digests), F.sha2("text", 256)).alias("text_sha256")),
+                                  "text_sha256" if digests else F.when(shared, F.sha2("text", 256)).alias("text_sha256")),
                     "dedup-digests")
     alone = hashed.where("NOT shared").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
