@@ -35,7 +35,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         return F.concat_ws(":", digest, doc_id.cast("string"))
 
     key = _free(docs, "row_key")
-    copies = exact_dedup.exact_duplicates(docs).where("NOT kept AND NOT doc_id <=> keep_id")
+    # The digests name the rows below, so they are needed for every text.
+    copies = exact_dedup.exact_duplicates(docs, digests=True).where("NOT kept AND NOT doc_id <=> keep_id")
     gone = copies.select(row_key(F.col("doc_id"), F.col("text_sha256")).alias(key)).distinct()
     text = F.sha2(F.coalesce("text", F.lit("")), 256)
     return docs.withColumn(key, row_key(F.col("doc_id"), text)).join(gone, key, "left_anti").dropDuplicates([key]).drop(key)
