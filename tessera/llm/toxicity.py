@@ -10,10 +10,15 @@ whole text. These three give the score.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
 from collections.abc import Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +30,12 @@ from tessera.sources.tables import table_path
 ORDER = 6
 #: Taken off every count: runs that a class has no more often than this say nothing by themselves.
 DISCOUNT = 1.0
-#: Most byte runs that the scoring tasks hold; runs that tell the classes apart most are kept.
+#: About how many byte runs one look-up table holds; more runs go to further tables.
 MODEL_RUNS = 1 << 20
 #: Most labelled texts that the final score curve is fitted on.
 CURVE_TEXTS = 20_000
-#: Most labelled documents that the models learn from.
-MAX_LABELS = 1_000_000
+#: About how many labels are joined to the documents at a time; more labels take further passes.
+LABELS_PER_PASS = 1_000_000
 #: Ratio per byte from which a word counts towards a text's worst words, and how many those are.
 NOTABLE = 0.15
 WORST = 5
@@ -116,22 +121,63 @@ def run_ratios(counts: DataFrame, order: int = ORDER, discount: float = DISCOUNT
         "run", F.log(chance("toxic") / chance("plain")).alias("ratio"), (F.col("toxic") + F.col("plain")).alias("weight"))
 
 
+ENTRY = np.dtype([("run", np.uint64), ("ratio", np.float32)])
+
+
+@cache
+def _mapped(name: str) -> np.ndarray:
+    return np.load(SparkFiles.get(name), mmap_mode="r")
+
+
 class ToxicityModel:
-    """Ratios of the kept byte runs, and the curve from a text's three measures to its score."""
+    """Ratios of all byte runs, and the curve from a text's three measures to its score.
 
-    def __init__(self, runs: np.ndarray, ratios: np.ndarray, order: int) -> None:
-        """Runs lie in a table at their hash; on the few collisions, the run with the larger ratio stays."""
-        bits = max(10, int(len(runs)).bit_length() + 2)
-        self.order, self.shift = order, np.uint64(64 - bits)
-        by_size = np.argsort(np.abs(ratios), kind="stable")
-        runs, ratios = runs[by_size].view(np.uint64), ratios[by_size]
-        at = self._slot(runs)
-        self.keys, self.values = np.full(1 << bits, (1 << 63), np.uint64), np.zeros(1 << bits, np.float32)
-        self.keys[at], self.values[at] = runs, ratios
-        self.curve = np.zeros(4)
+    The ratios lie in files that Spark copies to every executor. Tasks map them into memory, so they
+    share one copy, and a model may be larger than a task's own memory.
+    """
 
-    def _slot(self, runs: np.ndarray) -> np.ndarray:
-        return (runs * W.BASE) >> self.shift
+    def __init__(self, order: int) -> None:
+        self.order, self.tables, self.curve = order, [], np.zeros(4)
+
+    def add_ratios(self, sc: SparkContext, ratios: DataFrame) -> None:
+        """Write the rows ``run, ratio`` to tables of bounded size, each made from its share of the runs."""
+        count = ratios.count() // MODEL_RUNS | 1
+        for k in range(count):
+            own = ratios.where(F.pmod("run", F.lit(count)) == k).toArrow()
+            path = os.path.join(tempfile.mkdtemp(prefix="tessera-toxicity-"), f"runs-{uuid.uuid4().hex}.npy")
+            np.save(path, self._table(own["run"].to_numpy().view(np.uint64), own["ratio"].to_numpy()))
+            sc.addFile(path)
+            self.tables.append((os.path.basename(path), self._shift(len(own))))
+
+    @staticmethod
+    def _shift(count: int) -> np.uint64:
+        return np.uint64(64 - max(10, count.bit_length() + 1))
+
+    @classmethod
+    def _table(cls, runs: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+        """Runs lie at their hash; on the few collisions, the run with the larger ratio stays."""
+        shift = cls._shift(len(runs))
+        by_size = np.argsort(np.abs(ratios), kind="stable")
+        at = (runs[by_size] * W.BASE) >> shift
+        table = np.zeros(1 << 64 - int(shift), ENTRY)
+        table["run"][at], table["ratio"][at] = runs[by_size], ratios[by_size]
+        return table
+
+    @staticmethod
+    def _look_up(table: np.ndarray, shift: np.uint64, runs: np.ndarray) -> np.ndarray:
+        at = (runs * W.BASE) >> shift
+        return np.where(table["run"][at] == runs, table["ratio"][at], 0)
+
+    def _ratios(self, runs: np.ndarray) -> np.ndarray:
+        """The ratio of each run; 0 for runs that no labelled text has."""
+        if len(self.tables) == 1:
+            return self._look_up(_mapped(self.tables[0][0]), self.tables[0][1], runs)
+        out = np.zeros(len(runs), np.float32)
+        share = runs % np.uint64(len(self.tables))
+        for k, (name, shift) in enumerate(self.tables):
+            own = np.flatnonzero(share == k)
+            out[own] = self._look_up(_mapped(name), shift, runs[own])
+        return out
 
     def measures(self, texts: pa.Array) -> np.ndarray:
         """For each text: the highest ratio per byte of a word, of its worst words, and of all words."""
@@ -139,9 +185,7 @@ class ToxicityModel:
         out = np.zeros((len(texts), 3))
         if not len(runs):
             return out
-        at = self._slot(runs)
-        ratio = np.where(self.keys[at] == runs, self.values[at], 0)
-        total = np.add.reduceat(ratio.astype(np.float64), parts.starts)
+        total = np.add.reduceat(self._ratios(runs).astype(np.float64), parts.starts)
         size = (parts.ends - parts.starts).astype(np.float64)
         text = parts.text_of
         filled = np.flatnonzero(np.diff(parts.first))
@@ -174,14 +218,14 @@ def fit_toxicity(labelled: DataFrame, order: int = ORDER) -> ToxicityModel:
 
     A fifth of the rows, chosen by a hash of the text, is kept from the counts and sets the score
     curve; at most about ``CURVE_TEXTS`` of them are read. All others are counted. With one class
-    only, or no rows, every text scores by the share of toxic rows.
+    only, or no rows, every text scores by the share of toxic rows. ``labelled`` is read three times.
     """
-    rows = stored(labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
-                  .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5 << 20))), "toxicity-rows")
+    rows = (labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
+            .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5 << 20))))
     ratios = run_ratios(stored(count_runs(rows.where("part % 5 > 0"), order), "toxicity-runs"), order)
-    kept = (ratios.where("abs(ratio) > 0.05").orderBy(F.desc(F.abs("ratio") * F.log1p("weight")), "run")
-            .limit(MODEL_RUNS).select("run", "ratio").toArrow())
-    model = ToxicityModel(kept["run"].to_numpy(), kept["ratio"].to_numpy(), order)
+    model = ToxicityModel(order)
+    model.add_ratios(labelled.sparkSession.sparkContext,
+                     stored(ratios.where("ratio != 0").select("run", "ratio"), "toxicity-ratios"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,15 +266,18 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELS) -> DataFrame:
-    """``text, toxic`` of about ``most`` labelled documents at most, none from the held-out fifth.
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = LABELS_PER_PASS) -> DataFrame:
+    """``text, toxic`` of all labelled documents outside the held-out fifth, stored.
 
-    So many labels fit a broadcast, which spares the texts a shuffle.
+    About ``most`` labels at a time are broadcast, which spares the texts a shuffle; each such pass
+    reads the documents once.
     """
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    share = min(1.0, most / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    passes = -(-known.count() // most) or 1
+    parts = [stored(docs.select("doc_id", "text").join(
+        F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == k)), "doc_id").select("text", "toxic"),
+        "toxicity-rows") for k in range(passes)]
+    return reduce(DataFrame.union, parts)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

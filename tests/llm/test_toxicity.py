@@ -47,3 +47,18 @@ def test_held_out_accuracy(spark, sf001):
     right = got.groupBy("toxic").agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int")).alias("share")).collect()
     share = {r.toxic: r.share for r in right}
     assert share[0] > 0.98 and share[1] > 0.75
+
+
+def test_more_runs_than_one_table_holds(spark, monkeypatch):
+    texts = corpus(spark).select("text").toArrow()["text"].combine_chunks()
+    whole = toxicity.fit_toxicity(corpus(spark)).scores(texts)
+    monkeypatch.setattr(toxicity, "MODEL_RUNS", 100)
+    assert abs(toxicity.fit_toxicity(corpus(spark)).scores(texts) - whole).max() < 0.01
+
+
+def test_all_labels_are_used(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
+    want = {(r.text, r.toxic) for r in docs.join(labels, "doc_id").where(~toxicity.held_out(F.col("doc_id"))).collect()}
+    got = toxicity.labelled_documents(docs, labels, 300).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
