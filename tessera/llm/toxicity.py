@@ -155,18 +155,32 @@ class ToxicityModel:
 
     @classmethod
     def _table(cls, runs: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-        """Runs lie at their hash; on the few collisions, the run with the larger ratio stays."""
+        """Runs lie at their hash or, where that place is taken, at the next free one after it."""
         shift = cls._shift(len(runs))
-        by_size = np.argsort(np.abs(ratios), kind="stable")
-        at = (runs[by_size] * W.BASE) >> shift
-        table = np.zeros(1 << 64 - int(shift), ENTRY)
-        table["run"][at], table["ratio"][at] = runs[by_size], ratios[by_size]
+        home = ((runs * W.BASE) >> shift).astype(np.int64)
+        order = np.argsort(home, kind="stable")
+        at = np.arange(len(runs))
+        at += np.maximum.accumulate(home[order] - at)
+        # One free place stays at the end, where every search stops.
+        table = np.zeros(max(1 << 64 - int(shift), int(at.max(initial=0)) + 1) + 1, ENTRY)
+        table["run"][at], table["ratio"][at] = runs[order], ratios[order]
         return table
 
     @staticmethod
     def _look_up(table: np.ndarray, shift: np.uint64, runs: np.ndarray) -> np.ndarray:
         at = (runs * W.BASE) >> shift
-        return np.where(table["run"][at] == runs, table["ratio"][at], 0)
+        keys, values = table["run"], table["ratio"]
+        same, out = keys[at] == runs, values[at]
+        left = np.flatnonzero(~same & (out != 0))
+        out[~same] = 0
+        at = at[left]
+        while len(left):
+            at = at + np.uint64(1)
+            same, value = keys[at] == runs[left], values[at]
+            out[left[same]] = value[same]
+            on = ~same & (value != 0)
+            left, at = left[on], at[on]
+        return out
 
     def _ratios(self, runs: np.ndarray) -> np.ndarray:
         """The ratio of each run; 0 for runs that no labelled text has."""

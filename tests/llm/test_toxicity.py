@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +63,12 @@ def test_all_labels_are_used(spark):
     want = {(r.text, r.toxic) for r in docs.join(labels, "doc_id").where(~toxicity.held_out(F.col("doc_id"))).collect()}
     got = toxicity.labelled_documents(docs, labels, 300).collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_every_run_keeps_its_ratio(spark):
+    runs = np.random.default_rng(1).choice(1 << 40, 5000, replace=False)
+    model = toxicity.ToxicityModel(6)
+    rows = pa.table({"run": runs, "ratio": np.arange(1.0, 5001)})
+    model.add_ratios(spark.sparkContext, spark.createDataFrame(rows))
+    assert (model._ratios(runs.astype(np.uint64)) == np.arange(1, 5001)).all()
+    assert not model._ratios(runs.astype(np.uint64) + np.uint64(1 << 40)).any()
