@@ -3,7 +3,8 @@
 Windows of a document as long as an item get a SimHash fingerprint over their word shingles. A
 multi-index over blocks of the items' fingerprints proposes every item within a Hamming radius: so
 many changed bits leave some block nearly whole. The similarity of the weighted shingles, each
-counted as often as it occurs, decides. Windows that could not reach the similarity, because too few
+counted as often as it occurs, decides. A text somewhat shorter than an item is compared as a whole
+with the items that share enough of its shingles. Windows that could not reach the similarity, because too few
 of their shingles occur in any item, are passed over before fingerprinting.
 """
 
@@ -63,7 +64,11 @@ class ItemIndex:
         own = [runs[parts.first[i]:parts.first[i + 1] - shingle + 1] for i in rows]
         self.weights = [Counter(x.tolist()) for x in own]
         self.fingerprints = np.array([_simhash(x[None, :])[0] for x in own], np.uint64)
-        self.known = np.unique(np.concatenate(own)) if own else np.empty(0, np.uint64)
+        runs = np.concatenate([np.empty(0, np.uint64), *own])
+        order = np.argsort(runs, kind="stable")
+        # The item of each shingle, in the order of the shingles.
+        self.runs, self.item_of = runs[order], np.repeat(np.arange(len(own)), [len(x) for x in own])[order]
+        self.known = np.unique(runs)
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.known >> np.uint64(64 - FILTER_BITS)] = True
         # For each value of each block: the items, as bits, whose block differs in few enough bits.
@@ -102,8 +107,23 @@ class ItemIndex:
                     found = weighted_similarity(Counter(runs[w:w + width].tolist()), self.weights[i])
                     if found >= max(self.similarity, best[i]["similarity"] + 1e-12 if i in best else 0):
                         best[i] = {"item_id": self.ids[i], "similarity": found, "start": w, "words": int(size)}
+        for i in self._longer_items(runs):
+            found = weighted_similarity(Counter(runs.tolist()), self.weights[i])
+            if found >= self.similarity:
+                best[i] = {"item_id": self.ids[i], "similarity": found, "start": 0, "words": len(runs) + self.shingle - 1}
         return [best[i] for i in sorted(best)]
 
+    def _longer_items(self, runs: np.ndarray) -> list[int]:
+        """Items longer than the text of these shingles that have enough of them to be similar."""
+        widths = self.sizes - self.shingle + 1
+        longer = (widths > len(runs)) & (self.similarity * widths <= len(runs) + 1e-9)
+        if not longer.any():
+            return []
+        own = np.unique(runs)
+        spans = zip(np.searchsorted(self.runs, own), np.searchsorted(self.runs, own, "right"))
+        shared = np.bincount(np.concatenate([self.item_of[a:b] for a, b in spans]), minlength=len(widths))
+        return np.flatnonzero(longer & (shared >= self.similarity * widths - 1e-9)).tolist()
+
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the items found in it, each where it is most alike."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -125,7 +145,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", matches: s
     """``docs`` with a column ``matches``: the items found in each text.
 
     A match has ``item_id``, ``similarity``, and the ``start`` and number of ``words`` of the window
-    that is most like the item. Case of A-Z is ignored. Items and texts of fewer than ``shingle``
+    that is most like the item; the window is as long as the item, or the whole text if that is shorter. Case of A-Z is ignored. Items and texts of fewer than ``shingle``
     words match nothing, null ones neither. Repeated items are reported each. An existing column
     named ``matches`` is replaced; rows and other columns stay as they are.
     """

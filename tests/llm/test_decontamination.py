@@ -6,7 +6,7 @@ from tessera.llm import decontamination as D
 
 
 def plain(texts, items):
-    """Every window of every item's size, compared by words."""
+    """Every window of every item's size, or the whole text if it is shorter, compared by words."""
     def shingles(w):
         return Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
 
@@ -16,7 +16,7 @@ def plain(texts, items):
         for i, item in enumerate(items):
             v = (item or "").lower().split()
             if len(v) >= 5 and any(D.weighted_similarity(shingles(w[s:s + len(v)]), shingles(v)) >= 0.8
-                                   for s in range(len(w) - len(v) + 1)):
+                                   for s in range(max(1, len(w) - len(v) + 1))):
                 out.add((t, i))
     return out
 
@@ -33,6 +33,7 @@ def test_equals_brute_force(spark):
             v[draw.choice([0, -1, draw.randrange(len(v))])] = "new"
         at = draw.randint(0, len(w))
         texts.append(" ".join(w[:at] + v + w[at:]).upper())
+    texts += [" ".join(item.split()[draw.randint(0, 2):-draw.randint(1, 3)]) for item in items[:25]]
     want = plain(texts, items)
     docs = spark.createDataFrame([(i, t, "m") for i, t in enumerate(texts)], "doc_id long, text string, matches string")
     rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
@@ -53,3 +54,10 @@ def test_items_beyond_one_pass(spark, monkeypatch):
 
 def test_no_items():
     assert D.ItemIndex([], pa.array([], pa.string()), 5, 0.8).matches(pa.array(["a b c d e f"])) == [[]]
+
+
+def test_text_shorter_than_the_item():
+    words = [f"w{i}" for i in range(16)]
+    index = D.ItemIndex([7], pa.array([" ".join(words)]), 5, 0.8)
+    (found,), none = index.matches(pa.array([" ".join(words[:-1]), " ".join(words[:-3])]))
+    assert found == {"item_id": 7, "similarity": 11 / 12, "start": 0, "words": 15} and none == []
