@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import words as W
+from tessera.session import stored
 from tessera.sources.tables import table_path
 
 WINDOW = 20
@@ -214,6 +215,19 @@ def _cut(text: str | None, marks: list[dict] | None, window: int) -> tuple[int,
     return len(tokens), len(tokens) - len(kept), b" ".join(kept).decode(), spans
 
 
+def _with_row_keys(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``doc_id`` made a number of its own for each row, in the order of ``id``.
+
+    Ids that all differ are such numbers already. Otherwise the rows are sorted, numbered and stored,
+    so that every later reading finds the same numbers.
+    """
+    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return rows
+    # The second sort key lets rows that share an id be dealt over several tasks.
+    ordered = rows.withColumn("at", F.monotonically_increasing_id()).orderBy(F.asc_nulls_first("id"), "at")
+    return stored(ordered.select("id", "text", F.monotonically_increasing_id().alias("doc_id")), "passage-rows")
+
+
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text",
                            piece_bytes: int = W.PIECE_BYTES, frequent: int = FREQUENT) -> DataFrame:
     """One row per input row: ``doc_id, n_words, n_removed, text, spans``.
@@ -222,14 +236,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, doc_id: str =
     in a text of smaller id, or earlier in the same text. Runs are judged on the input. ``text`` is
     what stays, words joined by one space; ``spans`` are the removed word ranges. Words are runs of
     characters other than space and ``\\t \\n \\v \\f \\r``, compared unchanged by 64-bit hashes, within
-    blocks of equal anchors. Null ids rank lowest. Null texts have no words. Rows that share an id
-    count as versions of one document: what repeats at the same place in them is not removed, and what
-    is removed from one is removed at that place from all. Other columns are ignored. ``piece_bytes`` is how much
+    blocks of equal anchors. Null ids rank lowest. Null texts have no words. Rows that share an id, or
+    have none, are documents of their own, in any order among themselves. Other columns are ignored. ``piece_bytes`` is how much
     text a task handles at a time, ``frequent`` from how many stretches on a block is split.
     """
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"),
                        F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(NO_ID)).alias("doc_id"))
-
+    rows = _with_row_keys(rows)
     common = frequent_anchors(rows, window, min(ANCHOR, window), frequent, piece_bytes)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,5 +61,16 @@ def test_null_and_repeated_ids(spark):
     df = spark.createDataFrame([(None, text), (3, text), (3, text), (4, "x " + text)], "doc_id long, text string")
     got = sorted((str(r.doc_id), r.n_removed) for r in passages.drop_repeated_passages(df).collect())
     assert got == [("3", 25), ("3", 25), ("4", 25), ("None", 0)]
-    assert passages.drop_repeated_passages(df.where("doc_id = 3")).where("n_removed > 0").count() == 0
+    assert passages.drop_repeated_passages(df.where("doc_id = 3")).where("n_removed > 0").count() == 1
     assert passages.drop_repeated_passages(df.limit(0)).count() == 0
+
+
+def test_rows_without_id_are_cut_each_for_itself(spark):
+    shared = " ".join(f"s{i}" for i in range(25))
+    texts = [" ".join(f"{x}{i}" for i in range(60)) for x in "abc"]
+    rows = [(None, texts[0]), (None, shared + " " + texts[1]), (None, texts[2] + " " + shared), (5, texts[0]), (5, "x " + shared)]
+    got = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    kept = " ".join(r.text for r in got).split()
+    assert sorted(kept) == sorted(" ".join([*texts, shared, "x"]).split())
+    assert [r.n_removed for r in got if r.doc_id == 5 and r.n_words == 60] == [60]
+    assert [r.text for r in got if r.doc_id == 5 and r.n_words == 26] == ["x"]
