@@ -25,7 +25,7 @@ from tessera.llm.words import utf8_bytes
 MAX_KNOWN, MAX_KNOWN_BYTES = 1_500_000, 128 << 20
 ENCODE_AT_ONCE = 10_000
 #: Words with a space in front that may follow each other in one text, and how many are joined.
-PLAIN = r"(?s)^ [^\x00-\x20\x{80}-\x{BF}\x{1000}-\x{3FFF}](.*[^\x00-\x20])?$"
+PLAIN = r"^ [^\x00-\x20\x{80}-\x{BF}\x{1000}-\x{3FFF}]([^\x{2581}]*[^\x00-\x20\x{2581}])?$"
 JOINED = 200
 #: White space or control character; byte outside ASCII; first byte of a character that may be white space.
 WHITE, WIDE, MAYBE = 1, 2, 4
@@ -98,7 +98,6 @@ def laid_out(parts: Stretches, column: pa.ChunkedArray) -> tuple[pa.Buffer, np.n
     if not len(parts.codes):
         return pa.py_buffer(b""), np.zeros(len(parts.first), np.int64)
     laid = column.combine_chunks().take(parts.codes)
-    laid = laid.chunk(0) if isinstance(laid, pa.ChunkedArray) else laid
     bounds = np.frombuffer(laid.buffers()[1], np.int64)[laid.offset:laid.offset + len(laid) + 1]
     return laid.buffers()[2] or pa.py_buffer(b""), bounds[parts.first]
 
@@ -118,17 +117,19 @@ def piece_tokenizer(path: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
-def joined(values: pa.Array) -> tuple[list[str], np.ndarray]:
+def joined(values: pa.Array, together: int = JOINED) -> tuple[list[str], np.ndarray]:
     """The stretches in a new order, as fewer texts with the same tokens, and each stretch's number in it.
 
     Plain words with their space in front are joined; a text costs the tokenizers more than a word.
     """
+    if together == 1:
+        return values.to_pylist(), np.arange(len(values))
     plain = pc.match_substring_regex(values, PLAIN).to_numpy(zero_copy_only=False)
     words, others = values.filter(pa.array(plain)).to_pylist(), values.filter(pa.array(~plain)).to_pylist()
     order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
-    return ["".join(words[a:a + JOINED]) for a in range(0, len(words), JOINED)] + others, place
+    return ["".join(words[a:a + together]) for a in range(0, len(words), together)] + others, place
 
 
 @lru_cache(maxsize=2)
