@@ -34,7 +34,7 @@ from tessera.llm.words import pieces
 from tessera.session import stored
 from tessera.sources.tables import table_path
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tessera.llm.words import utf8_bytes
 
 #: A process forgets what it knows about stretches when it holds so many of them, or so many bytes.
-MAX_KNOWN, MAX_KNOWN_BYTES = 1_500_000, 128 << 20
+MAX_KNOWN, MAX_KNOWN_BYTES = 1_000_000, 32 << 20
 ENCODE_AT_ONCE = 10_000
 #: Words with a space in front that may follow each other in one text, and how many are joined.
 PLAIN = r"^ [^\x00-\x20\x{80}-\x{BF}\x{1000}-\x{3FFF}]([^\x{2581}]*[^\x00-\x20\x{2581}])?$"
@@ -75,6 +75,7 @@ class Remembered:
 
     def __call__(self, values: pa.Array) -> pa.Table:
         """One row for each of the distinct ``values``, in their order."""
+        pa.default_memory_pool().release_unused()
         if self.known is not None and (self.known.num_rows > MAX_KNOWN or self.known.nbytes > MAX_KNOWN_BYTES):
             self.known = None
         if self.known is None:
