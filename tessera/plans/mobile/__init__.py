@@ -12,7 +12,7 @@ every other input to a join is a small fitted table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import concat_key, elapsed_seconds, parse_timestamp
@@ -21,16 +21,20 @@ from tessera.operators.aggregates import (
     dedup_keep_first,
     fit_labels,
     group_geo_profile,
-    group_profile,
     group_time_span,
-    split_aggregate,
+    sparse_profile,
+    sparse_rows,
+    with_zeros,
 )
 from tessera.operators.encoders import label_encode
 from tessera.operators.joins import skew_aware_lookup
 from tessera.plans import read_sql
+from tessera.session import stored
 from tessera.sources.tables import file_order, read_table, table_path
 
 ACTIVITY_LEVELS = (0, 1)
+#: Slots of one activity level: the rows' own ``is_active``, the rows whose app has labels, then each label.
+OWN, LABELLED, FIRST_LABEL = 0, 1, 2
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +84,8 @@ def phone_table(spark: SparkSession, root: str) -> DataFrame:
 
 def device_phone_codes(spark: SparkSession, root: str) -> DataFrame:
     """Per phone: dense integer codes of brand, model and brand + model, in code-point order."""
-    phones = phone_table(spark, root)
+    # The table is read once for each column's vocabulary and once for the result.
+    phones = stored(phone_table(spark, root), "phones")
     coded = label_encode(phones, ["phone_brand", "device_model", "unique_brand_id"])
     return coded.select("device_id", *[F.col(c).cast("int").alias(c)
                                        for c in ("phone_brand", "device_model", "unique_brand_id")])
@@ -93,24 +98,75 @@ def label_encode_groups(spark: SparkSession, root: str) -> DataFrame:
     return coded.select("device_id", F.col("group_code").cast("int"), F.col("age_code").cast("int"))
 
 
-def event_label_activity(spark: SparkSession, root: str, labels: list | None = None,
-                         events: DataFrame | None = None) -> DataFrame:
+def app_label_slots(pairs: DataFrame, labels: list) -> DataFrame:
+    """``app_id, slots``: each app's labels as (slot, number of pairs)."""
+    at = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col("label_id")).cast("int") + (FIRST_LABEL - 1)
+    counts = pairs.groupBy("app_id", "label_id").agg(F.count("*").alias("n"))
+    return counts.groupBy("app_id").agg(
+        F.collect_list(F.when(at >= FIRST_LABEL, F.struct(at.alias("slot"), "n"))).alias("slots"))
+
+
+def activity_sums(activity: DataFrame, pairs: DataFrame, labels: list, keys: list[str]) -> DataFrame:
+    """``keys, slot, x``: per key, activity level and label, the summed label counts that aren't zero.
+
+    Activity rows stay narrow: an app's labels reach them as a short list, and only labels it has are summed.
+    """
+    # One app holds about a tenth of the activity rows: the lookup splits hot apps off the shuffle.
+    joined = skew_aware_lookup(activity, app_label_slots(pairs, labels), "app_id", "left")
+
+    def entry(slot: int, n: Column) -> Column:
+        return F.array(F.struct(F.lit(slot).alias("slot"), n.cast("long").alias("n")))
+
+    own = entry(OWN, F.col("is_active"))
+    entries = F.when(F.col("slots").isNull(), own).otherwise(F.concat(own, entry(LABELLED, F.lit(1)), "slots"))
+    level = F.coalesce("is_active", F.lit(-1)) * (FIRST_LABEL + len(labels))
+    cells = joined.select(*keys, level.alias("level"), F.explode(entries).alias("cell"))
+    return cells.groupBy(*keys, (F.col("level") + F.col("cell.slot")).alias("slot")).agg(F.sum("cell.n").alias("x"))
+
+
+def activity_columns(labels: list) -> list[tuple[str, int, int]]:
+    """Name, slot, and the slot that counts the rows which have a value, for every activity column."""
+    width = FIRST_LABEL + len(labels)
+    return [(f"active_{level}_{name}", level * width + slot, level * width + (OWN if slot == OWN else LABELLED))
+            for level in ACTIVITY_LEVELS
+            for name, slot in [("is_active", OWN), *[(f"app_label_{v}", FIRST_LABEL + i) for i, v in enumerate(labels)]]]
+
+
+def event_label_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per event and activity level: the number of rows and the summed label counts of its apps.
 
     Columns ``active_<level>_is_active`` and ``active_<level>_app_label_<id>``. Apps without labels
     contribute NULL label counts; an event with no row at a level has NULL in that level's columns.
-    ``events`` limits the result to the events whose ``event_id`` it holds.
     """
     pairs = read_table(spark, root, "app_label_pairs")
-    labels = labels if labels is not None else fit_labels(pairs)
-    matrix = count_matrix(pairs, labels=labels)
-    activity = read_table(spark, root, "app_activity")
-    if events is not None:
-        activity = activity.join(events.select("event_id"), "event_id", "left_semi")
-    # One app holds about a tenth of the activity rows: the lookup splits hot apps off the shuffle.
-    joined = skew_aware_lookup(activity, matrix, "app_id", "left")
-    cols = ["is_active"] + [f"app_label_{v}" for v in labels]
-    return split_aggregate(joined, "event_id", "is_active", ACTIVITY_LEVELS, cols)
+    labels = fit_labels(pairs)
+    sums = activity_sums(read_table(spark, root, "app_activity"), pairs, labels, ["event_id"])
+    cells = sparse_rows(sums, "event_id", F.col("slot"), F.col("x"))
+    return cells.select("event_id", *[
+        F.when(F.col("cells")[rows].isNotNull(), F.coalesce(F.col("cells")[slot], F.lit(0))).alias(name)
+        for name, slot, rows in activity_columns(labels)])
+
+
+def phone_activity_profile(spark: SparkSession, root: str, log: DataFrame) -> DataFrame:
+    """Per phone of the event ``log``: ``_max``, ``_min``, ``_mean``, ``_sum`` and ``_size`` of each activity column.
+
+    The columns are those of :func:`event_label_activity`, and ``_size`` is the phone's number of events.
+    They are summed per event and profiled per phone in long form, where events without a label have no
+    row; their zeros are added by count when the wide row is made.
+    """
+    pairs = read_table(spark, root, "app_label_pairs")
+    labels = fit_labels(pairs)
+    events = log.groupBy("event_id", "device_id").agg(F.count("*").alias("copies"))
+    activity = read_table(spark, root, "app_activity").join(events, "event_id")
+    sums = activity_sums(activity, pairs, labels, ["device_id", "event_id", "copies"])
+    stats = sparse_profile(sums, "device_id", "slot", "x", "copies")
+    cells = sparse_rows(stats, "device_id", F.col("slot"), F.struct("n", "total", "low", "high"))
+    sized = log.groupBy("device_id").agg(F.count("*").alias("size")).join(cells, "device_id", "left")
+    out = []
+    for name, slot, rows in activity_columns(labels):
+        found = with_zeros(F.col("cells")[slot], F.coalesce(F.col("cells")[rows]["n"], F.lit(0)))
+        out += [c.alias(f"{name}_{stat}") for stat, c in {**found, "size": F.col("size")}.items()]
+    return sized.select("device_id", *out)
 
 
 def device_training_table(spark: SparkSession, root: str, wrap_days: bool = True) -> DataFrame:
@@ -128,10 +184,7 @@ def phone_features(spark: SparkSession, root: str, phones: DataFrame, wrap_days:
     """``phones``, one row each, with the features of :func:`device_training_table`."""
     log = events(spark, root)
     ev = log.join(phones, "device_id", "left_semi")
-    per_event = event_label_activity(spark, root, events=ev)
-    ev_feat = ev.join(per_event, "event_id", "left")
-    activity_cols = [c for c in per_event.columns if c != "event_id"]
-    profile = group_profile(ev_feat.select("device_id", *activity_cols), "device_id", activity_cols)
+    profile = phone_activity_profile(spark, root, ev)
     span = group_time_span(ev.select("device_id", "timestamp"), "device_id", "timestamp", wrap_days,
                            start=log.select(F.min("timestamp")).scalar())
     geo = group_geo_profile(ev.select("device_id", "longitude", "latitude"), "device_id")

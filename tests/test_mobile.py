@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from tessera.plans import mobile, reports
@@ -89,3 +91,20 @@ def test_flagship_worked_example(spark):
 def test_label_matrix_and_event_activity_match_sql(spark, odd):
     assert_same_rows(mobile.app_label_matrix(spark, odd), mobile.APP_LABEL_MATRIX_SQL, odd)
     assert_same_rows(mobile.event_label_activity(spark, odd), mobile.EVENT_LABEL_ACTIVITY_SQL, odd)
+
+
+def test_phone_profile_equals_dense_profile(spark, odd):
+    """The sparse profile equals every statistic of the wide per-event table, its zeros and gaps included."""
+    profile = mobile.phone_activity_profile(spark, odd, mobile.events(spark, odd))
+    names = [c.removesuffix("_size") for c in profile.columns if c.endswith("_size")]
+    stats = ", ".join(f"max({c}) AS {c}_max, min({c}) AS {c}_min, avg({c}) AS {c}_mean, sum({c})::BIGINT AS {c}_sum, "
+                      f"count(*) AS {c}_size" for c in names)
+    assert len(names) > 90
+    assert_same_rows(profile, f"WITH per_event AS ({mobile.EVENT_LABEL_ACTIVITY_SQL}) SELECT device_id, {stats} "
+                     "FROM device_events LEFT JOIN per_event USING (event_id) GROUP BY device_id", odd)
+
+
+def test_phone_profile_aggregates_few_columns(spark, sf001):
+    plan = mobile.device_training_table(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    calls = re.findall(r"\b(?:sum|min|max|avg|count|first|collect_list|min_by)\(", plan)
+    assert len(calls) < 50, len(calls)
