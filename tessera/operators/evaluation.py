@@ -9,6 +9,7 @@ Numbering within a class uses the distributed numbering of :mod:`tessera.operato
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -72,20 +73,20 @@ def mcc_from_counts(tp: float, tn: float, fp: float, fn: float) -> float:
     return (tp * tn - fp * fn) / den if den else 0.0
 
 
-def confusion(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """One row: tp, tn, fp, fn and mcc of 0/1 predictions against 0/1 labels.
+def confusion(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each group of ``by``: tp, tn, fp, fn and mcc of 0/1 predictions against 0/1 labels.
 
     The counts are one aggregation; mcc is computed from them in double precision (the product of
     four counts overflows 64 bits on large tables).
     """
     y, p = F.col(label), F.col(prediction)
-    counts = df.agg(
+    counts = df.groupBy(*by).agg(
         F.count_if((y == 1) & (p == 1)).cast("bigint").alias("tp"),
         F.count_if((y == 0) & (p == 0)).cast("bigint").alias("tn"),
         F.count_if((y == 0) & (p == 1)).cast("bigint").alias("fp"),
         F.count_if((y == 1) & (p == 0)).cast("bigint").alias("fn"),
     )
-    return counts.select("tp", "tn", "fp", "fn", _mcc().alias("mcc"))
+    return counts.select(*by, "tp", "tn", "fp", "fn", _mcc().alias("mcc"))
 
 
 def _mcc() -> Column:

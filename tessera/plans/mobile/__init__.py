@@ -23,11 +23,9 @@ from tessera.operators.aggregates import (
     group_geo_profile,
     group_time_span,
     sparse_profile,
-    sparse_rows,
     with_zeros,
 )
 from tessera.operators.encoders import label_encode
-from tessera.operators.joins import skew_aware_lookup
 from tessera.plans import read_sql
 from tessera.session import stored
 from tessera.sources.tables import file_order, read_table, table_path
@@ -111,8 +109,9 @@ def activity_sums(activity: DataFrame, pairs: DataFrame, labels: list, keys: lis
 
     Activity rows stay narrow: an app's labels reach them as a short list, and only labels it has are summed.
     """
-    # One app holds about a tenth of the activity rows: the lookup splits hot apps off the shuffle.
-    joined = skew_aware_lookup(activity, app_label_slots(pairs, labels), "app_id", "left")
+    # One app holds about a tenth of the activity rows. With both sides plainly shuffled, adaptive execution
+    # splits it, or broadcasts the labels if they are few; an aggregation right below the join would prevent that.
+    joined = activity.join(stored(app_label_slots(pairs, labels), "app-labels"), "app_id", "left")
 
     def entry(slot: int, n: Column) -> Column:
         return F.array(F.struct(F.lit(slot).alias("slot"), n.cast("long").alias("n")))
@@ -141,10 +140,14 @@ def event_label_activity(spark: SparkSession, root: str) -> DataFrame:
     pairs = read_table(spark, root, "app_label_pairs")
     labels = fit_labels(pairs)
     sums = activity_sums(read_table(spark, root, "app_activity"), pairs, labels, ["event_id"])
-    cells = sparse_rows(sums, "event_id", F.col("slot"), F.col("x"))
-    return cells.select("event_id", *[
-        F.when(F.col("cells")[rows].isNotNull(), F.coalesce(F.col("cells")[slot], F.lit(0))).alias(name)
-        for name, slot, rows in activity_columns(labels)])
+    columns = activity_columns(labels)
+    wide = sums.groupBy("event_id").pivot("slot", _slots(columns)).agg(F.first("x"))
+    return wide.select("event_id", *[F.when(F.col(f"{rows}").isNotNull(), F.coalesce(f"{slot}", F.lit(0))).alias(name)
+                                     for name, slot, rows in columns])
+
+
+def _slots(columns: list[tuple[str, int, int]]) -> list[int]:
+    return sorted({slot for _, *both in columns for slot in both})
 
 
 def phone_activity_profile(spark: SparkSession, root: str, log: DataFrame) -> DataFrame:
@@ -160,11 +163,12 @@ def phone_activity_profile(spark: SparkSession, root: str, log: DataFrame) -> Da
     activity = read_table(spark, root, "app_activity").join(events, "event_id")
     sums = activity_sums(activity, pairs, labels, ["device_id", "event_id", "copies"])
     stats = sparse_profile(sums, "device_id", "slot", "x", "copies")
-    cells = sparse_rows(stats, "device_id", F.col("slot"), F.struct("n", "total", "low", "high"))
-    sized = log.groupBy("device_id").agg(F.count("*").alias("size")).join(cells, "device_id", "left")
+    columns, parts = activity_columns(labels), ("n", "total", "low", "high")
+    wide = stats.groupBy("device_id").pivot("slot", _slots(columns)).agg(*[F.first(c).alias(c) for c in parts])
+    sized = log.groupBy("device_id").agg(F.count("*").alias("size")).join(wide, "device_id", "left")
     out = []
-    for name, slot, rows in activity_columns(labels):
-        found = with_zeros(F.col("cells")[slot], F.coalesce(F.col("cells")[rows]["n"], F.lit(0)))
+    for name, slot, rows in columns:
+        found = with_zeros(*[F.col(f"{slot}_{c}") for c in parts], F.coalesce(F.col(f"{rows}_n"), F.lit(0)))
         out += [c.alias(f"{name}_{stat}") for stat, c in {**found, "size": F.col("size")}.items()]
     return sized.select("device_id", *out)
 

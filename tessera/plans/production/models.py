@@ -13,13 +13,16 @@ import json
 import os
 import random
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import models as ml
-from tessera.operators.evaluation import cutoff_curve, stratified_folds, stratified_split
+from tessera.operators.evaluation import confusion, cutoff_curve, stratified_folds, stratified_split
+from tessera.operators.forests import nested_forest_scores
 from tessera.plans.production.features import numeric_feature_table
 from tessera.session import stored, work_path
 from tessera.sources.tables import ID, LABEL, SPLIT
@@ -152,10 +155,27 @@ def _ranked(spark: SparkSession, rows: list[tuple], schema: str, name: str) -> D
 
 def forest_grid_search(spark: SparkSession, root: str, trees: Sequence[int] = FOREST_TREES,
                        depths: Sequence[int] = DEPTHS) -> DataFrame:
-    """Two-fold stratified cross-validated MCC of random-forest settings (trees x depth)."""
-    grid = [(t, d) for t in trees for d in depths]
-    res = _search(spark, root, [ml.random_forest(t, d) for t, d in grid])
-    rows = [(t, d, r["mean_mcc"]) for (t, d), r in zip(grid, res)]
+    """Two-fold stratified cross-validated MCC of random-forest settings (trees x depth).
+
+    Each fold fits one forest, the largest. The first trees of it, cut off at a smaller depth, are the forests
+    of all other settings.
+    """
+    train, _, features = feature_rows(spark, root)
+    data = stored(stratified_folds(train, ID, LABEL, 2, seed=0), "forest-folds")
+    spec, base = ml.random_forest(max(trees), max(depths)), work_path(spark, "forest_grid")
+
+    def held_out(fold: int) -> DataFrame:
+        model = ml.fit_model(data.where(F.col("fold") != fold).drop("fold"), features, spec, LABEL)
+        save_model(spark, model, spec, os.path.join(base, f"fold-{fold}"))
+        scored = nested_forest_scores(model, os.path.join(base, f"fold-{fold}", "model"), data.where(F.col("fold") == fold),
+                                      trees, depths, [LABEL])
+        flagged = scored.withColumn("prediction", (F.col("score") >= 0.5).cast("int"))
+        return confusion(flagged, LABEL, "prediction", ["n_trees", "max_depth"]).toPandas()
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        found = pd.concat(pool.map(held_out, (0, 1)))
+    mean = found.groupby(["n_trees", "max_depth"])["mcc"].mean()
+    rows = [(int(t), int(d), float(mcc)) for (t, d), mcc in mean.items()]
     return _ranked(spark, rows, "n_trees int, max_depth int, mean_mcc double", "forest_grid")
 
 

@@ -105,6 +105,7 @@ def test_phone_profile_equals_dense_profile(spark, odd):
 
 
 def test_phone_profile_aggregates_few_columns(spark, sf001):
-    plan = mobile.device_training_table(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    calls = re.findall(r"\b(?:sum|min|max|avg|count|first|collect_list|min_by)\(", plan)
-    assert len(calls) < 50, len(calls)
+    profile = mobile.phone_activity_profile(spark, sf001, mobile.events(spark, sf001))
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    calls = re.findall(r"partial_\w+\(", plan)
+    assert 10 < len(calls) < 50, len(calls)
