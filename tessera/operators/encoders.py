@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,20 +116,22 @@ def apply_codes(df: DataFrame, vocab: DataFrame, columns: Sequence[str], key: Se
     return found.select(*[F.col(f"_{c}").cast("int").alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
-def one_hot_encode(df: DataFrame, vocab: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One 0/1 column ``<col>_<level>`` per level of the fitted vocabulary, plus ``<col>_nan``.
+def one_hot_encode(df: DataFrame, vocab: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Replace each text column by a sparse vector with a 1 at the code of its level.
 
-    The text ``nan`` counts as missing. Every level becomes a column, so the driver reads the
-    vocabulary to build them; the encoding is a single projection.
+    ``vocab`` is a :func:`joint_vocabulary` in which ``'missing'`` is a level, so it tells what each place of a
+    vector stands for. The last place is for levels that it lacks. Levels are joined, not listed in the plan,
+    so a column may have very many; only each column's number of levels reaches the driver. ``key`` names
+    each row.
     """
-    levels: dict[str, list[str]] = {}
-    for r in vocab.select("column", "level").orderBy("column", "level").collect():
-        levels.setdefault(r["column"], []).append(r["level"])
-    exprs = [F.col(c) for c in df.columns if c not in columns]
-    for c in columns:
-        text = F.coalesce(F.col(c).cast("string"), F.lit("nan"))
-        exprs += [(text == lv).cast("int").alias(f"{c}_{lv}") for lv in [*[x for x in levels.get(c, []) if x != "nan"], "nan"]]
-    return df.select(*exprs)
+    coded = apply_codes(df, vocab, columns, key, fill_missing=True)
+    unknown = (1 << 31) - 1
+    coded = coded.select(*[F.coalesce(c, F.lit(unknown)).alias(c) if c in columns else F.col(c) for c in df.columns])
+    top = vocab.groupBy().pivot("column", list(columns)).agg(F.max("code"))
+    temporary = [f"_{c}_vector" for c in columns]
+    encoder = OneHotEncoder(inputCols=list(columns), outputCols=temporary, dropLast=False, handleInvalid="keep")
+    vectors = encoder.fit(top.fillna(0)).transform(coded)
+    return vectors.select(*[F.col(f"_{c}_vector").alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def fit_target_encoding(train: DataFrame, labels: DataFrame, key: str, label: str,

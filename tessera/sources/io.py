@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources.tables import nan_to_null
@@ -68,3 +69,33 @@ def sink_csv(df: DataFrame, path: str, keep_key: bool = True, key: str = "Id") -
     """Write a table as CSV with a header, with or without its key column, to a new folder."""
     out = df if keep_key or key not in df.columns else df.drop(key)
     out.write.options(**DIALECT).csv(path)
+
+
+#: How a cell looks that may hold a whole number, any number, and a time without zone.
+WHOLE, NUMBER = r"^[+-]?\d+$", r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"
+
+
+def found_types(cells: DataFrame) -> T.StructType:
+    """The narrowest type that holds every cell of each text column: one aggregation over all rows.
+
+    That is bigint, double, timestamp_ntz or string, in this order; a column without cells is double. Words
+    like ``NaN`` are no numbers, so that text stays text.
+    """
+    def all_are(column: str, pattern: str, kind: str) -> Column:
+        cell = F.col(f"`{column}`")
+        return F.coalesce(F.every(F.when(cell.isNotNull(), cell.rlike(pattern) & cell.try_cast(kind).isNotNull())), F.lit(True))
+
+    kinds = {"bigint": WHOLE, "double": NUMBER, "timestamp_ntz": TIME}
+    fits = cells.agg(*[F.array(F.count(F.col(f"`{c}`")) > 0, *[all_are(c, p, k) for k, p in kinds.items()]).alias(f"_{i}")
+                       for i, c in enumerate(cells.columns)]).first()
+    types = {"bigint": T.LongType(), "double": T.DoubleType(), "timestamp_ntz": T.TimestampNTZType()}
+    return T.StructType([T.StructField(c, T.DoubleType() if not filled else next(
+        (types[k] for k, fit in zip(kinds, fit_) if fit), T.StringType())) for c, (filled, *fit_) in zip(cells.columns, fits)])
+
+
+def scan_csv_found(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """CSV with a header, each column in the type that :func:`found_types` finds over all files."""
+    header = header_schema(spark, path, default=T.StringType(), key=None)
+    cells = scan_csv_typed(spark, path, header)
+    return cells.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in found_types(cells)])

@@ -1,3 +1,4 @@
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tessera.operators.encoders import (
@@ -26,11 +27,21 @@ def test_joint_label_encode_with_missing(spark):
     assert by_split == {1: 0, 2: 1, 3: 0}  # train alone: "T2" sorts before "missing"
 
 
-def test_one_hot_groups_sum_to_one(spark):
+def test_one_hot_vectors_hold_one_place(spark):
     df = _train_test(spark)
-    out = one_hot_encode(df, joint_vocabulary(df, ["c"]), ["c"])
-    got = {r.Id: (r.c_T1, r.c_T2, r.c_nan) for r in out.collect()}
-    assert got == {1: (0, 1, 0), 2: (0, 0, 1), 3: (1, 0, 0)}
+    vocab = joint_vocabulary(df, ["c"], fill_missing=True)
+    rows = df.union(spark.createDataFrame([(4, "new", "test")], df.schema))
+    got = {r.Id: r.c.toArray().tolist() for r in one_hot_encode(rows, vocab, ["c"], ["Id"]).collect()}
+    # T1, T2, missing, and levels that the vocabulary lacks.
+    assert got == {1: [0, 1, 0, 0], 2: [0, 0, 1, 0], 3: [1, 0, 0, 0], 4: [0, 0, 0, 1]}
+
+
+def test_one_hot_with_very_many_levels(spark):
+    df = spark.range(100_000).selectExpr("id Id", "concat('T', id) c", "if(id % 2 = 0, 'a', null) d")
+    out = one_hot_encode(df, joint_vocabulary(df, ["c", "d"], fill_missing=True), ["c", "d"], ["Id"])
+    sizes = out.select("Id", vector_to_array("d").alias("d"), F.col("c")).where("Id < 3").orderBy("Id").collect()
+    assert [r.d for r in sizes] == [[1, 0, 0], [0, 1, 0], [1, 0, 0]]
+    assert all(r.c.size == 100_001 and len(r.c.indices) == 1 for r in sizes) and len({r.c.indices[0] for r in sizes}) == 3
 
 
 def test_target_encoding_unseen_and_missing(spark):
