@@ -16,10 +16,13 @@ from tessera.plans.production.models import save_model
 from tessera.session import stored, work_path
 from tessera.sources.tables import FAMILIES, ID, LABEL, SPLIT, family_columns, read_family
 
+#: A third of the columns compete for each split of the forest. With fewer, one informative column among hundreds is
+#: hardly ever up for choice, and no column stands out.
+FOREST = ml.ModelSpec("random_forest", {**ml.random_forest(50, 4, seed=100).params, "featureSubsetStrategy": "onethird"})
 MODELS = (
     ("boosted_trees", ml.boosted_trees(5, 5, step=0.0075, subsample=0.8, feature_fraction=0.8)),
     ("extra_trees", ml.extra_trees(50, 4, seed=100)),
-    ("random_forest", ml.random_forest(50, 4, seed=100)),
+    ("random_forest", FOREST),
 )
 MIN_SPLITS = 10
 
