@@ -13,10 +13,66 @@ def test_targets_reshare_excess():
 
 def test_quotas_are_exact():
     blocks = np.array([100, 0, 37, 5])
-    quotas = mixing.split_quotas(blocks, 7, np.random.default_rng(0))
+    quotas = np.zeros((7, 4), int)
+    for shard, (sources, counts) in enumerate(mixing.split_quotas(np.arange(4), blocks, 7, np.random.default_rng(0))):
+        quotas[shard, sources] = counts
+    assert shard == 6
     assert quotas.sum(axis=0).tolist() == blocks.tolist() and np.ptp(quotas.sum(axis=1)) <= 3
 
 
+def test_many_sources_and_shards():
+    blocks = np.full(20_000, 50)
+    deal = mixing.deal_blocks(blocks, 3_000)
+    assert all(sum(r["counts"]) == 50 for r in deal)
+    assert all(np.cumsum([0, *r["counts"][:-1]]).tolist() == r["starts"] for r in deal)
+    assert mixing.deal_blocks(np.array([0, 0]), 5)[1]["counts"] == [] and mixing.deal_blocks(np.array([], int), 5) == []
+
+
+def test_every_shard_has_its_own_partition(spark):
+    df = spark.range(3000).selectExpr("id doc_id", "concat('s', id % 1000) source", "repeat('w ', 1 + id % 5) text")
+    mixed = mixing.draw_mixture(df, shards=40).withColumn("task", F.spark_partition_id())
+    homes = mixed.select("shard", "task").distinct().collect()
+    assert len(homes) == len({r.shard for r in homes}) == len({r.task for r in homes}) == 40
+
+
+def test_result_follows_the_tree(spark, monkeypatch):
+    df = spark.range(500).selectExpr("id doc_id", "concat('s', id % 3) source", "repeat('w ', 1 + id % 5) text")
+    before = {r.doc.doc_id: r.shards for r in mixing.plan_mixture(df, shards=4).collect()}
+    whole = mixing.split_quotas
+
+    def without_last_shard(sources, blocks, shards, draw):
+        for shard, (of, counts) in enumerate(whole(sources, blocks, shards, draw)):
+            yield of, counts * (shard < 3)
+
+    monkeypatch.setattr(mixing, "split_quotas", without_last_shard)
+    after = {r.doc.doc_id: r.shards for r in mixing.plan_mixture(df, shards=4).collect()}
+    assert sum(map(len, after.values())) < 0.9 * sum(map(len, before.values()))
+
+
+def test_targets_against_plain_version(spark):
+    """Targets by bisection for the common share a unit of weight, and documents taken near them."""
+    rng = np.random.default_rng(3)
+    rows = [(i, None if i % 11 == 0 else f"s{int(rng.integers(6)) ** 2}", "w " * int(rng.integers(0, 40))) for i in range(4000)]
+    got = mixing.plan_mixture(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    size = {}
+    for _, source, text in rows:
+        size[source] = size.get(source, 0) + len(text.split())
+    names = sorted(size, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    total = sum(size.values())
+    level, high = 0.0, 3.0 * total
+    for _ in range(60):
+        middle = (level + high) / 2
+        below = sum(min(3 * size[s], middle * weight[s]) for s in names) < total
+        level, high = (middle, high) if below else (level, middle)
+    taken = dict.fromkeys(names, 0)
+    for r in got:
+        taken[r.doc.source] += r.copies * r["size"]
+        assert r.copies <= 3 and r.source_size == size[r.doc.source]
+        assert r.target == pytest.approx(min(3 * size[r.doc.source], level * weight[r.doc.source]), rel=1e-3)
+    assert all(taken[r.doc.source] == pytest.approx(r.target, rel=0.02) for r in got)
+
+
 def test_documents(spark, sf001):
     got = mixing.document_mixture(spark, sf001).cache()
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
