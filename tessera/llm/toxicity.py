@@ -14,17 +14,17 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext, SparkFiles
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm import words as W
-from tessera.session import stored
+from tessera.session import stored, work_path
 from tessera.sources.tables import table_path
 
 ORDER = 6
@@ -34,8 +34,6 @@ DISCOUNT = 1.0
 MODEL_RUNS = 1 << 20
 #: Most labelled texts that the final score curve is fitted on.
 CURVE_TEXTS = 20_000
-#: About how many labels are joined to the documents at a time; more labels take further passes.
-LABELS_PER_PASS = 1_000_000
 #: Ratio per byte from which a word counts towards a text's worst words, and how many those are.
 NOTABLE = 0.15
 WORST = 5
@@ -139,15 +137,33 @@ class ToxicityModel:
     def __init__(self, order: int) -> None:
         self.order, self.tables, self.curve = order, [], np.zeros(4)
 
-    def add_ratios(self, sc: SparkContext, ratios: DataFrame) -> None:
-        """Write the rows ``run, ratio`` to tables of bounded size, each made from its share of the runs."""
-        count = ratios.count() // MODEL_RUNS | 1
+    def add_ratios(self, ratios: DataFrame, runs: int) -> None:
+        """Make tables of bounded size from the rows ``run, ratio``, of which there are at most ``runs``.
+
+        The rows are stored by table, so each is read once. The tables go to the shared work folder, where
+        executors fetch them; the driver holds one at a time.
+        """
+        spark = ratios.sparkSession
+        count = runs // MODEL_RUNS | 1
+        rows, folder = work_path(spark, "toxicity-ratios"), work_path(spark, "toxicity-tables")
+        (ratios.select("run", "ratio", F.pmod("run", F.lit(count)).alias("share"))
+         .repartition("share").write.partitionBy("share").parquet(rows))
+        by_table = spark.read.schema("run long, ratio double, share long").parquet(rows)
         for k in range(count):
-            own = ratios.where(F.pmod("run", F.lit(count)) == k).toArrow()
-            path = os.path.join(tempfile.mkdtemp(prefix="tessera-toxicity-"), f"runs-{uuid.uuid4().hex}.npy")
-            np.save(path, self._table(own["run"].to_numpy().view(np.uint64), own["ratio"].to_numpy()))
-            sc.addFile(path)
-            self.tables.append((os.path.basename(path), self._shift(len(own))))
+            own = by_table.where(F.col("share") == k).select("run", "ratio").toArrow()
+            name = f"runs-{uuid.uuid4().hex}.npy"
+            with tempfile.TemporaryDirectory(prefix="tessera-toxicity-") as local:
+                np.save(os.path.join(local, name), self._table(own["run"].to_numpy().view(np.uint64), own["ratio"].to_numpy()))
+                self._share(spark, os.path.join(local, name), f"{folder}/{name}")
+            self.tables.append((name, self._shift(len(own))))
+
+    @staticmethod
+    def _share(spark: SparkSession, local: str, path: str) -> None:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        target = hadoop.Path(path)
+        files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.copyFromLocalFile(hadoop.Path(f"file:{local}"), target)
+        spark.sparkContext.addFile(files.makeQualified(target).toString())
 
     @staticmethod
     def _shift(count: int) -> np.uint64:
@@ -236,10 +252,9 @@ def fit_toxicity(labelled: DataFrame, order: int = ORDER) -> ToxicityModel:
     """
     rows = (labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
             .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5 << 20))))
-    ratios = run_ratios(stored(count_runs(rows.where("part % 5 > 0"), order), "toxicity-runs"), order)
+    counts = stored(count_runs(rows.where("part % 5 > 0"), order), "toxicity-runs")
     model = ToxicityModel(order)
-    model.add_ratios(labelled.sparkSession.sparkContext,
-                     stored(ratios.where("ratio != 0").select("run", "ratio"), "toxicity-ratios"))
+    model.add_ratios(run_ratios(counts, order).where("ratio != 0"), counts.count())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,18 +295,14 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = LABELS_PER_PASS) -> DataFrame:
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text, toxic`` of all labelled documents outside the held-out fifth, stored.
 
-    About ``most`` labels at a time are broadcast, which spares the texts a shuffle; each such pass
-    reads the documents once.
+    Documents are read once, however many labels there are. Few labels are broadcast; beyond that size
+    Spark shuffles both sides by ``doc_id``. A document counts once for each of its label rows.
     """
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    passes = -(-known.count() // most) or 1
-    parts = [stored(docs.select("doc_id", "text").join(
-        F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == k)), "doc_id").select("text", "toxic"),
-        "toxicity-rows") for k in range(passes)]
-    return reduce(DataFrame.union, parts)
+    return stored(docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"), "toxicity-rows")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -58,17 +59,50 @@ def test_more_runs_than_one_table_holds(spark, monkeypatch):
 
 
 def test_all_labels_are_used(spark):
+    """Above the size that is broadcast too."""
     docs = spark.range(1000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
     labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
     want = {(r.text, r.toxic) for r in docs.join(labels, "doc_id").where(~toxicity.held_out(F.col("doc_id"))).collect()}
-    got = toxicity.labelled_documents(docs, labels, 300).collect()
-    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    try:
+        for size in (usual, "-1"):
+            spark.conf.set(limit, size)
+            got = toxicity.labelled_documents(docs, labels).collect()
+            assert len(got) == len(want) and {tuple(r) for r in got} == want
+    finally:
+        spark.conf.set(limit, usual)
 
 
 def test_every_run_keeps_its_ratio(spark):
     runs = np.random.default_rng(1).choice(1 << 40, 5000, replace=False)
     model = toxicity.ToxicityModel(6)
     rows = pa.table({"run": runs, "ratio": np.arange(1.0, 5001)})
-    model.add_ratios(spark.sparkContext, spark.createDataFrame(rows))
+    model.add_ratios(spark.createDataFrame(rows), len(runs))
     assert (model._ratios(runs.astype(np.uint64)) == np.arange(1, 5001)).all()
     assert not model._ratios(runs.astype(np.uint64) + np.uint64(1 << 40)).any()
+
+
+def test_ratios_against_plain_kneser_ney(spark):
+    rows = [(r.text, r.toxic) for r in corpus(spark, 30).collect()] + [(None, 1), ("", 0), ("É  the\tThe", 0)]
+    order, off = 3, 1.0
+    own = Counter(), Counter()
+    for text, toxic in rows:
+        for word in (text or "").encode().lower().split():
+            line = b" " * (order - 1) + word + b" "
+            own[toxic].update(line[i:i + order] for i in range(len(line) - order + 1))
+    seen = set(own[0]) | set(own[1])
+    contexts = Counter(run[1:] for run in seen)
+
+    def chance(toxic, run):
+        shared = contexts[run[1:]] / sum(n for lower, n in contexts.items() if lower[:-1] == run[1:-1])
+        same = [n for other, n in own[toxic].items() if other[:-1] == run[:-1]]
+        if not same:
+            return shared
+        return (max(own[toxic][run] - off, 0) + sum(min(n, off) for n in same) * shared) / sum(same)
+
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    got = {r.run: r.ratio for r in toxicity.run_ratios(toxicity.count_runs(labelled, order), order, off).collect()}
+    assert got.keys() == {int.from_bytes(run, "big") for run in seen}
+    for run in seen:
+        assert got[int.from_bytes(run, "big")] == pytest.approx(np.log(chance(1, run) / chance(0, run)), abs=1e-9)
