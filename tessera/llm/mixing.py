@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -98,12 +98,12 @@ def _blocks_of(words: int, total: int) -> int:
 
 
 def _planned(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.0,
-             max_repeats: int = MAX_REPEATS, shards: int | None = None,
+             max_repeats: int = MAX_REPEATS, shards: int | None = None, carried: Sequence[str] = ("*",),
              doc_id: str = "doc_id", source: str = "source", text: str = "text") -> tuple[DataFrame, int]:
     spark = docs.sparkSession
     size = word_count(F.col(f"`{text}`"))
     rows = docs.select(
-        F.struct("*").alias("doc"), F.col(f"`{source}`").cast("string").alias("source"), size.alias("size"),
+        F.struct(*carried).alias("doc"), F.col(f"`{source}`").cast("string").alias("source"), size.alias("size"),
         F.xxhash64(F.lit(SEED), F.col(f"`{doc_id}`"), F.octet_length(F.col(f"`{text}`"))).alias("draw"))
 
     fine = stored(rows.groupBy("source", F.pmod("draw", F.lit(MOST_BLOCKS)).alias("fine"))
@@ -166,8 +166,9 @@ def plan_mixture(docs: DataFrame, **settings) -> DataFrame:
     get the ``weights`` in turn and share ``share`` times all words. A source is repeated at most
     ``max_repeats`` times; what it can't take goes to the others by weight. Equal input and settings
     give equal results. Rows that repeat are taken like others. Sources without words have target 0.
-    Further settings: the number of ``shards`` (else it follows from the size of the mixture) and the
-    names of the columns ``doc_id``, ``source`` and ``text``.
+    Further settings: the number of ``shards`` (else it follows from the size of the mixture), the
+    names of the columns ``doc_id``, ``source`` and ``text``, and the columns that ``doc`` has
+    (``carried``, all by default): without the text, far less is shuffled.
 
     The driver reads one row per source and deals about a million blocks; tens of thousands of sources
     are fine. A task sorts one block at a time.
@@ -192,5 +193,5 @@ def draw_mixture(docs: DataFrame, **settings) -> DataFrame:
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mixture of all sources takes, and the output shard of each copy."""
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "source", "text")
-    return plan_mixture(docs).select(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target",
+    return plan_mixture(docs, carried=["doc_id"]).select(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target",
                                      (F.col("copies") * F.col("size")).alias("taken"), "shards")
