@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
+#: Sampled rows for each range that :func:`range_number` makes.
+_SAMPLES = 64
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition in the upper 31 bits
 
 
@@ -77,31 +79,49 @@ def global_row_number(
 
 
 def previous_value(
-    df: DataFrame, key: str, order_by: Sequence[Column | str], value: str, out: str, lead: bool = False
+    df: DataFrame, key: str, order_by: Sequence[str], value: str, out: str, lead: bool = False
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row (or next, with ``lead``) in the global order.
 
     Works on the narrow ``(key, value)`` projection and joins the result back on ``key``.
     """
-    narrow = df.select(key, value, *[c for c in _names(order_by) if c not in (key, value)])
+    narrow = df.select(key, value, *[c for c in order_by if c not in (key, value)])
     found = with_neighbours(narrow, order_by, [value])
     return df.join(found.select(key, F.col("next" if lead else "previous")[value].alias(out)), key, "left")
 
 
-def with_neighbours(df: DataFrame, order_by: Sequence[Column | str], values: Sequence[str],
+def range_number(df: DataFrame, order_by: Sequence[str], num_partitions: int) -> Column:
+    """The number, from 0 to ``num_partitions - 1``, of the range that a row of ``df`` falls into.
+
+    Ranges follow each other in ``order_by`` order with NULLs last and hold about equally many rows. Their
+    bounds come from the rows with the smallest hashes, so that equal tables are split alike.
+    """
+    place = F.struct(*[x for i, c in enumerate(order_by)
+                       for x in (F.col(c).isNull().alias(f"no{i}"), F.col(c).alias(f"at{i}"))])
+    sample = df.select(place.alias("place")).orderBy(F.xxhash64("place")).limit(num_partitions * _SAMPLES - 1)
+    every = F.filter(F.array_sort(F.collect_list("place")), lambda _, i: i % _SAMPLES == _SAMPLES - 1)
+    found = sample.agg(F.to_json(every)).first()[0]
+    bounds = F.from_json(F.lit(found), df.select(F.array(place)).schema[0].dataType)
+    # A binary search for the last bound that isn't above the row.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(num_partitions.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.try_element_at(bounds, at + step) <= place, at + step).otherwise(at))
+
+
+def with_neighbours(df: DataFrame, order_by: Sequence[str], values: Sequence[str],
                     partition_by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
     """Add ``previous`` and ``next``: the ``values`` of the rows before and after, as structs.
 
-    ``order_by`` must be a total order; ``partition_by`` keeps a few large groups apart. The struct is
-    NULL where there is no such row.
+    ``order_by`` must be a total order; NULLs come last. ``partition_by`` keeps a few large groups apart.
+    The struct is NULL where there is no such row. Rows are shuffled once, straight to their range.
     """
     groups = list(partition_by)
+    n = _partition_count(df, num_partitions)
     packed = F.struct(*values)
-    inside = Window.partitionBy(*groups, "_part").orderBy(*_cols(order_by))
-    # Stored once, because the range bounds are sampled and the ends of the ranges are read again.
+    inside = Window.partitionBy(*groups, "_part").orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+    # Stored once, because the ends of the ranges are read again.
     local = cut_lineage(
-        df.repartitionByRange(_partition_count(df, num_partitions), *_cols([*groups, *order_by]))
-        .withColumn("_part", F.spark_partition_id())
+        df.withColumn("_part", range_number(df, [*groups, *order_by], n)).repartitionById(n, "_part")
         .select("*", F.lag(packed).over(inside).alias("previous"), F.lead(packed).over(inside).alias("next")))
     # One row per group and range.
     across = Window.partitionBy(*groups).orderBy("_part")
@@ -114,10 +134,6 @@ def with_neighbours(df: DataFrame, order_by: Sequence[Column | str], values: Seq
         *df.columns, F.coalesce("previous", "_before").alias("previous"), F.coalesce("next", "_after").alias("next"))
 
 
-def _names(cols: Sequence[Column | str]) -> list[str]:
-    return [c for c in cols if isinstance(c, str)]
-
-
 def sort_permutation(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Sorting permutation of ``value`` (1-based), in ``key`` order; 0 where ``value`` is NULL.
 
@@ -209,7 +225,7 @@ def neighbour_diffs_many(df: DataFrame, key: str, order_by: Sequence[str],
     value columns are carried through the one sort.
     """
     cols = list(dict.fromkeys([key, *order_by, *values]))
-    sort = [F.col(c).asc_nulls_last() for c in order_by if c != key] + [F.col(key)]
+    sort = [*[c for c in order_by if c != key], key]
     found = with_neighbours(df.select(*cols), sort, list(values))
     out = [F.col(key)]
     for v, (p_out, n_out) in values.items():

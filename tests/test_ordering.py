@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import global_row_number, previous_value, rank_codes, sort_permutation
+from tessera.operators.ordering import global_row_number, previous_value, rank_codes, sort_permutation, with_neighbours
 
 
 def _frame(spark, n=2000, seed=3):
@@ -56,3 +56,24 @@ def test_first_rows_and_union(spark):
     b = spark.createDataFrame([(2, 2.0)], "Id long, x double")
     got = sorted(union_rows({"train": a, "test": b}).collect())
     assert got == [(1, 1.0, 0, "train"), (2, 2.0, None, "test")]
+
+
+def test_neighbours_match_plain_window(spark):
+    df = _frame(spark).withColumn("v", F.when(F.col("Id") % 50 == 0, float("nan")).otherwise(F.col("v")))
+    order = Window.partitionBy("split").orderBy(F.col("v").asc_nulls_last(), "Id")
+    want = df.select("Id", F.lag("Id").over(order), F.lead("Id").over(order)).collect()
+    for parts in (1, 3, 16):
+        got = with_neighbours(df, ["v", "Id"], ["Id"], partition_by=["split"], num_partitions=parts)
+        assert sorted(got.select("Id", "previous.Id", "next.Id").collect(), key=lambda r: r[0]) == sorted(want, key=lambda r: r[0])
+    assert with_neighbours(df.limit(0), ["v", "Id"], ["Id"]).count() == 0
+
+
+def test_ranges_are_even_and_shuffled_once(spark):
+    from tessera.operators.ordering import range_number
+
+    df = spark.range(20_000).selectExpr("id AS Id", "double(id % 3) AS v")
+    ranged = df.withColumn("part", range_number(df, ["v", "Id"], 8)).repartitionById(8, "part")
+    sizes = [r["count"] for r in ranged.groupBy("part").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 20_000 / 8
+    placed = ranged.withColumn("before", F.lag("Id").over(Window.partitionBy("part").orderBy("v", "Id")))
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
