@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tessera.operators.aggregates import pair_counts
 from tessera.plans import read_sql
 from tessera.session import work_path
-from tessera.sources.tables import stream_source
+from tessera.sources.tables import read_stream, stream_source
 from tessera.streaming.store import merge_batch, read_state
 
 PAIRS_SCHEMA = T.StructType([T.StructField("app_id", T.LongType()), T.StructField("label_id", T.IntegerType())])
@@ -35,12 +35,9 @@ def read_pair_counts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def run_pair_count_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
-                          files_per_batch: int = 1, glob: str = "*.parquet") -> None:
+                          files_per_batch: int | None = None, glob: str = "*.parquet") -> None:
     """Merge every pair file now in ``source`` into the store, one micro-batch at a time, then stop."""
-    stream = (spark.readStream.schema(PAIRS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", glob)
-              .parquet(source))
+    stream = read_stream(spark, PAIRS_SCHEMA, source, glob, files_per_batch)
     query = (stream.writeStream
              .option("checkpointLocation", checkpoint)
              .foreachBatch(lambda batch, batch_id: merge_pair_counts(batch, store, batch_id))

@@ -17,7 +17,7 @@ from tessera.functions.scalars import parse_timestamp, planar_distance
 from tessera.plans import read_sql
 from tessera.session import work_path
 from tessera.sources.ingest import DEVICE_EVENTS_SCHEMA
-from tessera.sources.tables import nan_to_null, stream_source
+from tessera.sources.tables import nan_to_null, read_stream, stream_source
 from tessera.streaming.store import merge_batch, read_state
 
 PROFILE_COLUMNS = [
@@ -47,16 +47,13 @@ def replace_changed(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def run_profile_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
-                       files_per_batch: int = 1, glob: str = "*.parquet") -> None:
+                       files_per_batch: int | None = None, glob: str = "*.parquet") -> None:
     """Consume every file now in ``source`` (oldest first), updating the profile store, then stop.
 
     Rerunning with the same ``checkpoint`` resumes after the last committed batch; files that
     arrived since are picked up, and none is read twice.
     """
-    stream = (spark.readStream.schema(DEVICE_EVENTS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", glob)
-              .parquet(source))
+    stream = read_stream(spark, DEVICE_EVENTS_SCHEMA, source, glob, files_per_batch)
     query = (profile_aggregates(stream).writeStream
              .outputMode("update")
              .option("checkpointLocation", checkpoint)
