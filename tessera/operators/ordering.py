@@ -104,8 +104,12 @@ def range_number(df: DataFrame, order_by: Sequence[str], num_partitions: int) ->
     bounds = F.from_json(F.lit(found), df.select(F.array(place)).schema[0].dataType)
     # A binary search for the last bound that isn't above the row.
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(num_partitions.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        F.try_element_at(bounds, at + step) <= place, at + step).otherwise(at))
+    def search(row: Column) -> Column:
+        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+            F.try_element_at(bounds, at + step) <= row, at + step).otherwise(at))
+
+    # As a bound variable, the row's place is put together once and not in every step.
+    return F.transform(F.array(place), search)[0]
 
 
 def with_neighbours(df: DataFrame, order_by: Sequence[str], values: Sequence[str],
