@@ -77,3 +77,8 @@ def test_cutoff_curve_equals_confusion_at_every_cutoff(spark):
     for r in rows:
         want = confusion(scored.withColumn("p", (F.col("s") >= r.cutoff).cast("int")), "y", "p").first()
         assert (r.tp, r.fp, r.tn, r.fn) == (want.tp, want.fp, want.tn, want.fn) and abs(r.mcc - want.mcc) < 1e-12
+
+
+def test_parts_carry_station_numbers_only(spark, sf0001):
+    plan = stations.station_failure_rates(spark, sf0001)._jdf.queryExecution().analyzed().toString()
+    assert "array_distinct" in plan and "struct(" not in plan
