@@ -141,7 +141,8 @@ def event_label_activity(spark: SparkSession, root: str) -> DataFrame:
     labels = fit_labels(pairs)
     sums = activity_sums(read_table(spark, root, "app_activity"), pairs, labels, ["event_id"])
     columns = activity_columns(labels)
-    wide = sums.groupBy("event_id").pivot("slot", _slots(columns)).agg(F.first("x"))
+    # The pivot's rows are wide: with an event's sums together first, only the narrow sums are shuffled.
+    wide = sums.repartition("event_id").groupBy("event_id").pivot("slot", _slots(columns)).agg(F.first("x"))
     return wide.select("event_id", *[F.when(F.col(f"{rows}").isNotNull(), F.coalesce(f"{slot}", F.lit(0))).alias(name)
                                      for name, slot, rows in columns])
 

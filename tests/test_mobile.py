@@ -109,3 +109,9 @@ def test_phone_profile_aggregates_few_columns(spark, sf001):
     plan = profile._jdf.queryExecution().executedPlan().toString()
     calls = re.findall(r"partial_\w+\(", plan)
     assert 10 < len(calls) < 50, len(calls)
+
+
+def test_event_label_activity_shuffles_no_wide_rows(spark, sf0001):
+    plan = mobile.event_label_activity(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    spread = plan.index("RepartitionByExpression [event_id")
+    assert plan.index("pivotfirst") < spread < plan.index("sum(")
