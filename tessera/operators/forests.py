@@ -15,10 +15,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.models import fitted_forests
+
 
 def saved_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    """The nodes of all trees of a pipeline model saved at ``folder``, one row each."""
-    return spark.read.parquet(f"{folder}/stages/*/data").select("treeID", "nodeData.*")
+    """The nodes of all trees of a pipeline model saved at ``folder``, one row each.
+
+    Trees are numbered within their ``stage``, because a model may hold several forests.
+    """
+    stage = F.regexp_extract("_metadata.file_path", r"/stages/(\d+)_[^/]*/data/", 1).cast("int")
+    return spark.read.parquet(f"{folder}/stages/*/data").select(stage.alias("stage"), "treeID", "nodeData.*")
 
 
 def split_counts(spark: SparkSession, folder: str, features: Sequence[str]) -> DataFrame:
@@ -68,8 +74,10 @@ def nested_forest_scores(model: PipelineModel, folder: str, df: DataFrame, trees
     Such a forest is the first ``n_trees`` trees, cut off at ``max_depth``. One row a setting for each row of
     ``df``, which passes through the large forest once. The driver holds a number per leaf and depth.
     """
-    columns = ["treeID", "id", "leftChild", "rightChild", "impurityStats"]
-    chances = leaf_probabilities(saved_nodes(df.sparkSession, folder).select(*columns).toPandas(), depths)
+    columns = ["stage", "treeID", "id", "leftChild", "rightChild", "impurityStats"]
+    nodes = saved_nodes(df.sparkSession, folder).select(*columns).toPandas()
+    nodes["treeID"] = nodes.groupby(["stage", "treeID"]).ngroup()
+    chances = leaf_probabilities(nodes, depths)
     sizes = np.array(trees)
 
     @F.pandas_udf("array<double>")
@@ -80,8 +88,9 @@ def nested_forest_scores(model: PipelineModel, folder: str, df: DataFrame, trees
         summed = [table[np.arange(at.shape[1]), at].cumsum(axis=1)[:, sizes - 1] / sizes for table in chances]
         return pd.Series(list(np.concatenate(summed, axis=1)))
 
-    model.stages[-1].setLeafCol("_leaves")
-    scored = model.transform(df).select(*keep, F.posexplode(score(vector_to_array("_leaves"))).alias("_at", "score"))
+    parts = [forest.setLeafCol(f"_leaves_{i}") for i, (_, forest) in enumerate(fitted_forests(model))]
+    leaves = F.concat(*[vector_to_array(F.col(f"_leaves_{i}")) for i in range(len(parts))])
+    scored = model.transform(df).select(*keep, F.posexplode(score(leaves)).alias("_at", "score"))
     settings = df.sparkSession.createDataFrame(
         [(i, n, d) for i, (d, n) in enumerate((d, n) for d in depths for n in trees)], "_at int, n_trees int, max_depth int")
     return scored.join(F.broadcast(settings), "_at").select(*keep, "n_trees", "max_depth", "score")
