@@ -32,6 +32,8 @@ ORDER = 6
 DISCOUNT = 1.0
 #: About how many byte runs one look-up table holds; more runs go to further tables.
 MODEL_RUNS = 1 << 20
+#: Size of the filter that keeps texts without a label out of the join with the labels (8 MB).
+FILTER_BITS = 1 << 26
 #: Most labelled texts that the final score curve is fitted on.
 CURVE_TEXTS = 20_000
 #: Ratio per byte from which a word counts towards a text's worst words, and how many those are.
@@ -295,14 +297,30 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def likely_listed(rows: DataFrame, ids: DataFrame, key: str, bits: int = FILTER_BITS) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``ids``; all others stay.
+
+    One bit for each hash of an id is broadcast, so the filter has the same size for any number of ids.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
+    marks = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_marks"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(place) == F.col("_bucket"))
+                     & (F.getbit(byte, (at % 8).cast("int")) == 1)).select(*rows.columns)
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text, toxic`` of all labelled documents outside the held-out fifth, stored.
 
     Documents are read once, however many labels there are. Few labels are broadcast; beyond that size
-    Spark shuffles both sides by ``doc_id``. A document counts once for each of its label rows.
+    Spark shuffles both sides by ``doc_id``, but few texts without a label. A document counts once for
+    each of its label rows.
     """
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return stored(docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"), "toxicity-rows")
+    texts = likely_listed(docs.select("doc_id", "text"), known, "doc_id")
+    return stored(texts.join(known, "doc_id").select("text", "toxic"), "toxicity-rows")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -74,6 +74,15 @@ def test_all_labels_are_used(spark):
         spark.conf.set(limit, usual)
 
 
+def test_texts_without_label_are_left_out_before_the_join(spark):
+    docs = spark.range(-5000, 5000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = docs.where("doc_id % 10 = 0").select("doc_id")
+    for bits, most in ((toxicity.FILTER_BITS, 1010), (1 << 14, 2000)):
+        left = toxicity.likely_listed(docs, labels, "doc_id", bits)
+        assert left.columns == docs.columns and left.count() < most
+        assert left.join(labels, "doc_id").count() == 1000
+
+
 def test_every_run_keeps_its_ratio(spark):
     runs = np.random.default_rng(1).choice(1 << 40, 5000, replace=False)
     model = toxicity.ToxicityModel(6)
