@@ -115,3 +115,15 @@ def test_event_label_activity_shuffles_no_wide_rows(spark, sf0001):
     plan = mobile.event_label_activity(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     spread = plan.index("RepartitionByExpression [event_id")
     assert plan.index("pivotfirst") < spread < plan.index("sum(")
+
+
+def test_more_activity_makes_more_tasks_not_larger_ones(spark, sf0001, monkeypatch):
+    whole = mobile.phone_activity_profile(spark, sf0001, mobile.events(spark, sf0001))
+    rows = spark.read.parquet(f"{sf0001}/app_activity.parquet").count()
+    monkeypatch.setattr(mobile, "TASK_ROWS", rows // 20)
+    split = mobile.phone_activity_profile(spark, sf0001, mobile.events(spark, sf0001))
+    assert split.rdd.getNumPartitions() > 20
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    # Rows are spread by event below the sums, so no task sums them up where they are read.
+    assert plan.rindex("sum(") < plan.index("RepartitionByExpression [event_id")
