@@ -127,3 +127,10 @@ def test_more_activity_makes_more_tasks_not_larger_ones(spark, sf0001, monkeypat
     plan = split._jdf.queryExecution().optimizedPlan().toString()
     # Rows are spread by event below the sums, so no task sums them up where they are read.
     assert plan.rindex("sum(") < plan.index("RepartitionByExpression [event_id")
+
+
+def test_training_table_leaves_wide_rows_where_they_are_made(spark, sf0001, monkeypatch):
+    rows = spark.read.parquet(f"{sf0001}/app_activity.parquet").count()
+    monkeypatch.setattr(mobile, "TASK_ROWS", rows // 20)
+    table = mobile.device_training_table(spark, sf0001)
+    assert table.rdd.getNumPartitions() == rows // (rows // 20) + 1
