@@ -134,3 +134,11 @@ def test_training_table_leaves_wide_rows_where_they_are_made(spark, sf0001, monk
     monkeypatch.setattr(mobile, "TASK_ROWS", rows // 20)
     table = mobile.device_training_table(spark, sf0001)
     assert table.rdd.getNumPartitions() == rows // (rows // 20) + 1
+
+
+def test_activity_meets_its_events_in_tasks_of_bounded_size(spark, sf0001, monkeypatch):
+    rows = spark.read.parquet(f"{sf0001}/app_activity.parquet").count()
+    monkeypatch.setattr(mobile, "TASK_ROWS", rows // 20)
+    plan = mobile.phone_activity_profile(spark, sf0001, mobile.events(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    # The activity, the events and the joined rows are each dealt out by event in as many parts as the activity asks for.
+    assert re.findall(r"RepartitionByExpression \[event_id#\d+L?\], (\d+)", plan) == [str(rows // (rows // 20) + 1)] * 3
